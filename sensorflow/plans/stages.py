@@ -50,3 +50,34 @@ def registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sensor_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, KINDS_TABLE)
+
+
+# Stage tables written by this process, keyed by (application, tables folder, stage).
+_WRITTEN: dict[tuple[str, str, str], str] = {}
+
+
+def materialized(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+    """A stage written once per application and read back by every later job.
+
+    Writing cuts the lineage (the alignment is not recomputed for each consumer) and
+    the written table survives the loss of any executor.  ``build`` makes the stage's
+    DataFrame; it runs only the first time.
+    """
+    import hashlib
+
+    from sensorflow.session import job_path
+
+    app = spark.sparkContext.applicationId
+    key = (app, tables_dir.rstrip("/"), name)
+    path = _WRITTEN.get(key)
+    if path is None:
+        digest = hashlib.sha1(key[1].encode("utf-8")).hexdigest()[:12]
+        path = job_path(spark, "stages", digest, name)
+        build().write.mode("overwrite").parquet(path)
+        _WRITTEN[key] = path
+    return spark.read.parquet(path)
+
+
+def labelled_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled table, written once per application."""
+    return materialized(spark, tables_dir, "labelled", lambda: labelled(spark, tables_dir))
