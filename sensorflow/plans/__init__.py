@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from importlib import resources
 
-# Shared subqueries, in dependency order, and the queries that use each.
-_FRAGMENTS = ("long", "aligned", "labelled", "parsed", "keyed")
+# Shared subqueries, each defined after the ones it uses.
+_FRAGMENTS = ("long", "aligned", "labelled", "keyed", "parsed", "scorable")
 
 
 def _read(name: str) -> str:
@@ -26,8 +26,13 @@ def reference_sql(name: str) -> str:
     """DuckDB SQL computing job ``name`` over views named after the tables."""
     body = _read(name)
     ctes = [f"{frag} AS (\n{_fill(_read('_' + frag))}\n)" for frag in _needs(body)]
-    text = _fill(body)
-    return ("WITH " + ",\n".join(ctes) + "\n" + text) if ctes else text
+    text = _fill(body).strip()
+    if not ctes:
+        return text
+    if text[:5].upper() == "WITH ":
+        # The query has its own WITH list: the shared subqueries go in front of it.
+        return "WITH " + ",\n".join(ctes) + ",\n" + text[5:]
+    return "WITH " + ",\n".join(ctes) + "\n" + text
 
 
 def _fill(text: str) -> str:

@@ -101,7 +101,9 @@ def row_counts_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_aligned_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` aligned rows by time then room: a repeatable look at the data.
 
+    The remaining columns break ties, so the same rows come back every time.
     Ordering plus limit plans as a per-partition top-k merged at the end, never a
     full sort of the table.
     """
-    return stages.aligned(spark, tables_dir).orderBy("time", "room").limit(n)
+    order = ["time", "room"] + [c for _, c in ALIGNED_SENSORS]
+    return stages.aligned(spark, tables_dir).orderBy(*order).limit(n).select(*ALIGNED_COLUMNS)
