@@ -29,10 +29,16 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType = LABELLED_SCHEMA) -> DataFrame:
-    """Read an export back using its header and the declared schema."""
+    """Read an export back using its header and the declared schema.
+
+    The writer puts NULL as an empty field and an empty string as ``""``.  Reading
+    with a NULL marker that never occurs keeps the two apart: an empty field is still
+    NULL, while ``""`` reads back as the empty string.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("nullValue", "\u0000")
         .option("sep", ",")
         .option("timestampFormat", TIME_FORMAT)
         .option("nanValue", "NaN")
