@@ -11,23 +11,30 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.ml import model as occupancy
+from sensorflow.operators.ranking import prefix_sums
 from sensorflow.schemas import LABEL, MEASUREMENTS
 
 
 def frequency_index(df: DataFrame, column: str, index_name: str, tie_key=None) -> DataFrame:
     """Distinct non-NULL values numbered from 0.0 by falling row count, ties by ``tie_key``.
 
-    The counting is a distributed aggregation; only the table of distinct values
-    (rooms or labels, one row each) is ordered, with a window over that small table.
+    Counting is a distributed aggregation.  The number of a value is how many values
+    come before it in (falling count, tie key) order, taken with the range-bucketed
+    running sums of :func:`sensorflow.operators.ranking.prefix_sums`, so even a very
+    long list of rooms is never ordered in one task.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
     tie = F.col(column) if tie_key is None else tie_key
-    order = Window.orderBy(F.col("n_rows").desc(), tie.asc())
-    return counts.select(column, "n_rows", (F.row_number().over(order) - 1).cast("double").alias(index_name))
+    keyed = counts.select(
+        column, "n_rows", F.struct((-F.col("n_rows")).alias("neg_rows"), tie.alias("tie")).alias("__order"),
+        F.lit(1).alias("__one"),
+    )
+    ranked = prefix_sums(keyed, "__order", ["__one"])
+    return ranked.select(column, "n_rows", F.col("__one_before").cast("double").alias(index_name))
 
 
 def room_index(train_rows: DataFrame, room: str = "room") -> DataFrame:

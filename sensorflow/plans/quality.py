@@ -101,3 +101,54 @@ def sensor_coverage_by_room(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_except(five, "names")), ",").alias("missing"),
         F.array_join(F.array_sort(F.array_except("names", five)), ",").alias("extra"),
     )
+
+
+def phase_offsets(long: DataFrame, periods: dict[str, int], reference: str = "pir", window_s: int = 600) -> DataFrame:
+    """Per room, sensor and window: each sensor's dominant sampling phase and its shift
+    from the reference sensor's phase.
+
+    A reading's phase is its epoch second modulo the sensor's period.  Two series can
+    share an instant only when their phases agree modulo the shorter period, so a
+    non-zero ``shift_s`` (0 to period - 1) names a clock that is off by that many
+    seconds in that window.  All levels are aggregations over grouped counts.
+    """
+    period = F.lit(None).cast("long")
+    for name, secs in periods.items():
+        period = F.when(F.col("sensor") == F.lit(name), F.lit(secs)).otherwise(period)
+    epoch = F.unix_seconds("time")
+    rows = long.where(F.col("time").isNotNull() & F.col("room").isNotNull() & F.col("sensor").isin(list(periods)))
+    rows = rows.select(
+        "room",
+        "sensor",
+        F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(window_s))).alias("window_start"),
+        F.pmod(epoch, period).alias("phase"),
+        period.alias("period_s"),
+    )
+    per_phase = rows.groupBy("room", "sensor", "window_start", "period_s", "phase").agg(F.count(F.lit(1)).alias("n"))
+    dominant = per_phase.groupBy("room", "sensor", "window_start", "period_s").agg(
+        F.sum("n").alias("n_readings"),
+        # Most readings first; among equals the smallest phase, so the choice is repeatable.
+        F.max_by("phase", F.struct(F.col("n"), -F.col("phase"))).alias("phase_s"),
+    )
+    ref = dominant.where(F.col("sensor") == F.lit(reference)).select(
+        "room", "window_start", F.col("phase_s").alias("ref_phase_s"), F.col("period_s").alias("ref_period_s")
+    )
+    out = dominant.join(ref, on=["room", "window_start"], how="left")
+    step = F.least(F.col("period_s"), F.col("ref_period_s"))
+    return out.select(
+        "room",
+        "window_start",
+        "sensor",
+        F.col("n_readings").cast("long").alias("n_readings"),
+        F.col("phase_s").cast("int").alias("phase_s"),
+        F.col("ref_phase_s").cast("int").alias("pir_phase_s"),
+        F.pmod(F.col("phase_s") - F.col("ref_phase_s"), step).cast("int").alias("shift_s"),
+    )
+
+
+def sensor_phase_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per room, sensor and ten-minute window, how many seconds the sensor's sampling
+    phase is shifted from the motion sensor's: the clocks that keep instants from
+    aligning."""
+    periods = {k: v for k, v in sensor_periods(spark, tables_dir).items() if k in dict(ALIGNED_SENSORS)}
+    return phase_offsets(stages.long_readings(spark, tables_dir), periods)

@@ -23,11 +23,17 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder, set up locally only when the session has none."""
+    """The cluster-wide checkpoint folder.
+
+    Only a local-mode session without one gets a fresh local folder; on a cluster
+    a machine-local folder would not be shared, so the setting is required there.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         base = tempfile.mkdtemp(prefix="sensorflow-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
@@ -43,10 +49,3 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     app = _SAFE.sub("_", spark.sparkContext.applicationId)
     clean = [_SAFE.sub("_", p) for p in parts]
     return "/".join([shared_dir(spark), "sensorflow", app] + clean)
-
-
-def checkpointed(df, spark: SparkSession | None = None):
-    """Cut a long lineage by writing the rows to the shared checkpoint folder."""
-    spark = spark or df.sparkSession
-    shared_dir(spark)
-    return df.checkpoint(eager=True)
