@@ -11,19 +11,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _segment(path: Column, from_end: int) -> Column:
-    # try_element_at gives NULL instead of an error when the path is too short.
-    return F.try_element_at(F.split(path, "/"), F.lit(-from_end))
+def _file_name(path: Column) -> Column:
+    return F.substring_index(path, "/", -1)
+
+
+def _parent(path: Column) -> Column:
+    # substring_index cuts at separators without building arrays or running a regex;
+    # a path without a separator has no parent folder.
+    return F.when(F.instr(path, "/") > 0, F.substring_index(F.substring_index(path, "/", -2), "/", 1))
 
 
 def room_from_path(path: Column | str) -> Column:
     """The name of the file's parent directory."""
-    return _segment(F.col(path) if isinstance(path, str) else path, 2)
+    return _parent(F.col(path) if isinstance(path, str) else path)
 
 
 def sensor_from_path(path: Column | str) -> Column:
     """The file name with one trailing ``.csv`` removed; nothing else is removed."""
-    name = _segment(F.col(path) if isinstance(path, str) else path, 1)
+    name = _file_name(F.col(path) if isinstance(path, str) else path)
     stem = F.substring(name, F.lit(1), F.length(name) - F.lit(4))
     return F.when(name.endswith(".csv"), stem).otherwise(name)
 

@@ -37,10 +37,14 @@ def usable(df: DataFrame, numeric: Sequence[str] = MEASUREMENTS) -> Column:
     return ok
 
 
-def fit_room_indexer(train: DataFrame, room: str = "room") -> StringIndexerModel:
-    """Number rooms by falling frequency in ``train``; unseen rooms get the extra index k."""
+def fit_room_indexer(train: DataFrame, room: str = "room", on_invalid: str = "keep") -> StringIndexerModel:
+    """Number rooms by falling frequency in ``train`` (ties by name).
+
+    With ``on_invalid="keep"`` an unseen room gets the extra index k and scores with
+    an all-zero room vector; ``"error"`` makes an unseen room fail the job instead.
+    """
     indexer = StringIndexer(
-        inputCol=room, outputCol=ROOM_INDEX, handleInvalid="keep", stringOrderType="frequencyDesc"
+        inputCol=room, outputCol=ROOM_INDEX, handleInvalid=on_invalid, stringOrderType="frequencyDesc"
     )
     return indexer.fit(train)
 

@@ -10,10 +10,13 @@ Strategies
 ``group`` (default)
     One hash exchange on (room, time): each key gathers its readings per sensor, keys
     missing a sensor are dropped, and the per-sensor lists are expanded into their
-    product.  The raw table is scanned once and shuffled once.  A group holds the
-    readings of one room in one second, so it stays small however large the table or
-    any one room is, and hashing on time as well as room spreads a large room over
-    every partition.
+    product.  The raw table is scanned once and shuffled once.  The readings are
+    partitioned on the key before grouping: the five readings of an instant come from
+    five different files, so a map-side combine would find almost nothing to merge,
+    and gathering on the reduce side spreads that work over every shuffle partition.
+    A group holds the readings of one room in one second, so it stays small however
+    large the table or any one room is, and hashing on time as well as room spreads a
+    large room over every partition.
 ``join``
     Four chained inner equi-joins of per-sensor slices.  Catalyst pushes each slice's
     sensor filter into its own scan, so this reads and shuffles the table once per
@@ -63,7 +66,7 @@ def _align_by_group(usable: DataFrame, sensors, keys) -> DataFrame:
         F.collect_list(F.when(F.col("sensor") == F.lit(s), F.struct(F.col("value").alias("v")))).alias(c)
         for s, c in sensors
     ]
-    grouped = usable.groupBy(*keys).agg(*lists)
+    grouped = usable.repartition(*[F.col(k) for k in keys]).groupBy(*keys).agg(*lists)
     complete = F.lit(True)
     for _, c in sensors:
         complete = complete & (F.size(c) > 0)

@@ -127,17 +127,31 @@ def publish_rows(rows: DataFrame, exclude: Sequence[str] = (), sep: str = ",") -
     return rows.select(F.concat_ws(sep, *[_field_text(f.name, f.dataType) for f in fields]).alias("value"))
 
 
-def route(predictions: DataFrame, prediction: str = "prediction", keep: Sequence[str] = ()) -> DataFrame:
+def filter_prediction(predictions: DataFrame, value: float, prediction: str = "prediction") -> DataFrame:
+    """Rows predicted ``value`` (1.0 for activity, 0.0 for none)."""
+    return predictions.where(F.col(prediction) == F.lit(float(value)))
+
+
+def encode_predictions(columns: Sequence[str] = ("prediction",)) -> Column:
+    """The outgoing message value: one column as text ('1.0' or '0.0'), or several
+    columns as one comma-separated line."""
+    if len(columns) == 1:
+        return F.col(columns[0]).cast("string")
+    return F.to_csv(F.struct(*[F.col(c) for c in columns]), {"timestampFormat": TIME_FORMAT})
+
+
+def route(predictions: DataFrame, prediction: str = "prediction", keep: Sequence[str] = (),
+          payload: Sequence[str] = ("prediction",)) -> DataFrame:
     """``(topic, value)`` rows: 1.0 to the activity topic, 0.0 to the no-activity topic.
 
-    The value is the prediction as text, exactly '1.0' or '0.0'.  One write of these
-    rows serves both topics.
+    The value is the prediction as text, exactly '1.0' or '0.0', unless ``payload``
+    names more columns (room, time, ...).  One write of these rows serves both topics.
     """
     pred = F.col(prediction)
     return predictions.select(
         *keep,
         F.when(pred == F.lit(1.0), F.lit(ACTIVITY_TOPIC)).otherwise(F.lit(NO_ACTIVITY_TOPIC)).alias("topic"),
-        pred.cast("string").alias("value"),
+        encode_predictions(payload).alias("value"),
     )
 
 

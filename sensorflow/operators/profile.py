@@ -161,6 +161,11 @@ def occupied_share(df: DataFrame, keys: Sequence[str], label: str = "label", roo
     return out.withColumn("occupied_share", (F.col("n_occupied") / F.col("n_rows")).cast("double"))
 
 
+def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order_by`` the same rows every time (a top-k, not a sort)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def _whole():
     from pyspark.sql import Window
 

@@ -7,22 +7,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.operators.profile import preview
 from sensorflow.plans import stages
 from sensorflow.schemas import ALIGNED_COLUMNS, ALIGNED_SENSORS, LABELLED_COLUMNS
 from sensorflow.session import job_path
 
 
 def align_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the aligned table: one wide row per room and instant with all five sensors."""
-    path = job_path(spark, "aligned")
-    stages.aligned(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*ALIGNED_COLUMNS)
+    """Write the aligned table: one wide row per room and instant with all five sensors.
+
+    The table is (re)written from the raw lines, overwriting, and the later jobs of
+    this application read it instead of aligning again.
+    """
+    return stages.aligned_table(spark, tables_dir, refresh=True).select(*ALIGNED_COLUMNS)
 
 
 def label_aligned_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the labelled table: motion becomes the 0/1 occupancy label and is dropped."""
     path = job_path(spark, "labelled")
-    stages.labelled(spark, tables_dir).write.mode("overwrite").parquet(path)
+    stages.labelled_table(spark, tables_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*LABELLED_COLUMNS)
 
 
@@ -106,4 +109,4 @@ def preview_aligned_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> D
     full sort of the table.
     """
     order = ["time", "room"] + [c for _, c in ALIGNED_SENSORS]
-    return stages.aligned(spark, tables_dir).orderBy(*order).limit(n).select(*ALIGNED_COLUMNS)
+    return preview(stages.aligned_table(spark, tables_dir), n, order).select(*ALIGNED_COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sensorflow.ml import features
 from sensorflow.ml import model as occupancy
 from sensorflow.operators import splits
+from sensorflow.operators.columns import cached, mask_columns
 from sensorflow.operators.ranking import exact_auc
 from sensorflow.plans import splits as split_jobs
 from sensorflow.plans import stages
@@ -23,8 +24,10 @@ from sensorflow.sources.csv_export import export_csv
 
 SEED = split_jobs.SEED
 
-# Models fitted in this process: (application, tables folder, split kind) -> saved path.
+# Models fitted in this process: (application, tables folder, split kind) -> saved path,
+# and the fitted objects themselves.
 _MODELS: dict[tuple[str, str, str], str] = {}
+_FITTED: dict[tuple[str, str, str], PipelineModel] = {}
 
 
 def split_table(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
@@ -41,10 +44,13 @@ def _fit_and_save(spark: SparkSession, tables_dir: str, kind: str) -> tuple[Pipe
     split = split_table(spark, tables_dir, kind)
     train = splits.side(split, splits.TRAIN).where(F.col("label").isNotNull())
     test = splits.side(split, splits.TEST).where(F.col("label").isNotNull())
-    fitted = occupancy.train(train, seed=SEED)
+    # Boosting passes over the training rows many times: keep them in memory meanwhile.
+    with cached(train):
+        fitted = occupancy.train(train, seed=SEED)
     path = job_path(spark, "models", f"occupancy_{kind}", _digest(tables_dir))
     occupancy.save(fitted, path)
     _MODELS[_key(spark, tables_dir, kind)] = path
+    _FITTED[_key(spark, tables_dir, kind)] = fitted
     return fitted, train, test
 
 
@@ -127,7 +133,7 @@ def score_holdout_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_unlabelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same scoring with the label blanked out: the model never reads the label."""
     fitted = occupancy.load(saved_model(spark, tables_dir, "keyed"))
-    test = _keyed_test(spark, tables_dir).withColumn("label", F.lit(None).cast("int"))
+    test = mask_columns(_keyed_test(spark, tables_dir), ["label"])
     scored = occupancy.score(fitted, test.where(occupancy.usable(test)))
     return scored.select("room", "time", "label", "probability", "prediction")
 
@@ -138,7 +144,8 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both models score the same rows in one pass (the second scores the output of the
     first), so every row pairs its saved and loaded predictions without a join.
     """
-    original = occupancy.load(saved_model(spark, tables_dir, "keyed"))
+    saved_model(spark, tables_dir, "keyed")
+    original = _FITTED[_key(spark, tables_dir, "keyed")]
     path = job_path(spark, "models", "roundtrip", _digest(tables_dir))
     occupancy.save(original, path)
     reloaded = occupancy.load(path)

@@ -18,34 +18,34 @@ def occupancy_class_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     The headline check that the label carries signal: occupied rows should show
     higher CO2 and light.  One row per non-NULL label.
     """
-    return profile.class_means(stages.labelled(spark, tables_dir), MEASUREMENTS, _MEAN_NAMES)
+    return profile.class_means(stages.labelled_table(spark, tables_dir), MEASUREMENTS, _MEAN_NAMES)
 
 
 def class_means_by_room(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same means per room and label: how each room responds to presence."""
-    return profile.class_means(stages.labelled(spark, tables_dir), MEASUREMENTS, _MEAN_NAMES, by=("room",))
+    return profile.class_means(stages.labelled_table(spark, tables_dir), MEASUREMENTS, _MEAN_NAMES, by=("room",))
 
 
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per label (NULL is a label value here) and each label's share."""
-    return profile.class_balance(stages.labelled(spark, tables_dir))
+    return profile.class_balance(stages.labelled_table(spark, tables_dir))
 
 
 def daily_room_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per room and UTC day: labelled rows, rows with motion, and their share."""
-    rows = stages.labelled(spark, tables_dir).withColumn("day", F.to_date("time"))
+    rows = stages.labelled_table(spark, tables_dir).withColumn("day", F.to_date("time"))
     return profile.occupied_share(rows, ["room", "day"])
 
 
 def hourly_occupancy_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of occupied rows per UTC hour of day over all rooms."""
-    rows = stages.labelled(spark, tables_dir).withColumn("hour", F.hour("time").cast("int"))
+    rows = stages.labelled_table(spark, tables_dir).withColumn("hour", F.hour("time").cast("int"))
     return profile.occupied_share(rows, ["hour"])
 
 
 def pir_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of each raw motion value in the aligned table, before labelling."""
-    return profile.value_counts(stages.aligned(spark, tables_dir), "pir_value")
+    return profile.value_counts(stages.aligned_table(spark, tables_dir), "pir_value")
 
 
 def profile_aligned_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,12 +53,12 @@ def profile_aligned_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     NaN is a value here, so a NaN makes mean, stddev and max NaN; spikes are kept.
     """
-    return profile.summarize(stages.aligned(spark, tables_dir), [c for _, c in ALIGNED_SENSORS])
+    return profile.summarize(stages.aligned_table(spark, tables_dir), [c for _, c in ALIGNED_SENSORS])
 
 
 def null_audit_aligned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns of the labelled table with gaps: type, missing count and fraction."""
-    return profile.null_audit(stages.labelled(spark, tables_dir))
+    return profile.null_audit(stages.labelled_table(spark, tables_dir))
 
 
 def null_audit_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def tidy(name: Column | str) -> Column:
 
 
 def _room_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labelled = stages.labelled(spark, tables_dir).where(F.col("label").isNotNull())
+    labelled = stages.labelled_table(spark, tables_dir).where(F.col("label").isNotNull())
     return labelled.groupBy("room").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("label") == 1).alias("n_occupied")
     )

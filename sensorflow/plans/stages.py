@@ -56,12 +56,12 @@ def sensor_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
 _WRITTEN: dict[tuple[str, str, str], str] = {}
 
 
-def materialized(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+def materialized(spark: SparkSession, tables_dir: str, name: str, build, refresh: bool = False) -> DataFrame:
     """A stage written once per application and read back by every later job.
 
     Writing cuts the lineage (the alignment is not recomputed for each consumer) and
     the written table survives the loss of any executor.  ``build`` makes the stage's
-    DataFrame; it runs only the first time.
+    DataFrame; it runs the first time, or again with ``refresh``.
     """
     import hashlib
 
@@ -70,7 +70,7 @@ def materialized(spark: SparkSession, tables_dir: str, name: str, build) -> Data
     app = spark.sparkContext.applicationId
     key = (app, tables_dir.rstrip("/"), name)
     path = _WRITTEN.get(key)
-    if path is None:
+    if path is None or refresh:
         digest = hashlib.sha1(key[1].encode("utf-8")).hexdigest()[:12]
         path = job_path(spark, "stages", digest, name)
         build().write.mode("overwrite").parquet(path)
@@ -78,6 +78,11 @@ def materialized(spark: SparkSession, tables_dir: str, name: str, build) -> Data
     return spark.read.parquet(path)
 
 
+def aligned_table(spark: SparkSession, tables_dir: str, refresh: bool = False) -> DataFrame:
+    """The aligned table, written once per application (again with ``refresh``)."""
+    return materialized(spark, tables_dir, "aligned", lambda: aligned(spark, tables_dir), refresh)
+
+
 def labelled_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The labelled table, written once per application."""
-    return materialized(spark, tables_dir, "labelled", lambda: labelled(spark, tables_dir))
+    """The labelled table: the label rule applied to the written aligned table."""
+    return with_label(aligned_table(spark, tables_dir))
