@@ -49,9 +49,12 @@ def parse_time(text: Column) -> Column:
     )
 
 
-def message_fields(text: Column | str) -> list[Column]:
-    """The six scoring columns of a decoded message, named as in ``MESSAGE_FIELDS``."""
-    parts = split_fields(text)
+def message_fields(text: Column | str, parts: Column | None = None) -> list[Column]:
+    """The six scoring columns of a decoded message, named as in ``MESSAGE_FIELDS``.
+
+    ``parts`` may name an already split line, so a line is split once, not per field.
+    """
+    parts = split_fields(text) if parts is None else parts
     out = [parse_double(field(parts, i)).alias(name) for i, name in enumerate(MESSAGE_FIELDS[:4])]
     out.append(parse_time(field(parts, 4)).alias(MESSAGE_FIELDS[4]))
     out.append(field(parts, 5).alias(MESSAGE_FIELDS[5]))

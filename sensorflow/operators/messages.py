@@ -29,7 +29,10 @@ def parse_messages(records: DataFrame, keep: Sequence[str] = ("partition", "offs
     all NULL.  The decoded line is kept as ``text`` for callers that need it.
     """
     decoded = records.select(*keep, decode_value("value").alias(TEXT))
-    return decoded.select(*keep, *message_fields(TEXT), TEXT)
+    # Split once in its own projection; the optimizer keeps a non-trivial expression
+    # that is used six times computed once instead of inlining it into every field.
+    split = decoded.select(*keep, TEXT, split_fields(TEXT).alias("__parts"))
+    return split.select(*keep, *message_fields(TEXT, F.col("__parts")), TEXT)
 
 
 def reject_reason(text: Column | str = TEXT) -> Column:
@@ -55,14 +58,28 @@ def with_reason(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reject_reason())
 
 
+def rows_where(df: DataFrame, condition: Column) -> DataFrame:
+    """The rows of ``df`` for which ``condition`` holds, tested after ``df`` is computed.
+
+    A plain filter on parsed fields is pushed below the parsing projection, where
+    every field's parse is inlined into the predicate and the line is decoded and
+    split again for each one.  Expanding each row into zero or one copies of itself
+    keeps the test above the projection, so each line is parsed once.
+    """
+    cols = df.columns
+    one = F.array(F.struct(*[F.col(c) for c in cols]))
+    return df.select(F.inline(F.filter(one, lambda _: F.coalesce(condition, F.lit(False)))))
+
+
 def scorable(parsed: DataFrame) -> DataFrame:
     """Parsed messages that can be scored (a seventh field is fine)."""
-    return parsed.where(reject_reason().isNull())
+    return rows_where(parsed, reject_reason().isNull())
 
 
 def rejects(parsed: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Messages that cannot be scored, with their reason: input = scorable + rejected."""
-    return with_reason(parsed).where(F.col("reason").isNotNull()).select(*keep, "reason")
+    reasons = with_reason(parsed).select(*keep, "reason")
+    return rows_where(reasons, F.col("reason").isNotNull())
 
 
 def dedupe(records: DataFrame) -> DataFrame:

@@ -56,7 +56,9 @@ def gaps(series: DataFrame, periods: dict[str, int], factor: int = 3) -> DataFra
     Consecutive distinct times are paired inside each (room, sensor, UTC day), and the
     last time of one day is paired with the first of the next non-empty day.  Every
     window partition is therefore at most one day of one series (86,400 distinct
-    seconds), however long a series is or however many rows one room holds.
+    seconds), however long a series is or however many rows one room holds.  The
+    day's first and last times come from the same windowed pass, so the readings
+    are scanned and shuffled once; the second window runs over one row per day.
     """
     period = F.lit(None).cast("long")
     for name, secs in periods.items():
@@ -67,14 +69,21 @@ def gaps(series: DataFrame, periods: dict[str, int], factor: int = 3) -> DataFra
         .distinct()
         .withColumn("day", F.to_date("time"))
     )
-    in_day = Window.partitionBy("room", "sensor", "day").orderBy("time")
-    within = times.select(
-        "room", "sensor", F.lag("time").over(in_day).alias("gap_start"), F.col("time").alias("gap_end")
+    one_day = Window.partitionBy("room", "sensor", "day")
+    paired = times.select(
+        "room",
+        "sensor",
+        "day",
+        F.lag("time").over(one_day.orderBy("time")).alias("prev"),
+        F.col("time"),
+        F.max("time").over(one_day).alias("day_last"),
+    )
+    within = paired.where(F.col("prev").isNotNull()).select(
+        "room", "sensor", F.col("prev").alias("gap_start"), F.col("time").alias("gap_end")
     )
-    days = times.groupBy("room", "sensor", "day").agg(F.min("time").alias("first"), F.max("time").alias("last"))
     by_day = Window.partitionBy("room", "sensor").orderBy("day")
-    across = days.select(
-        "room", "sensor", F.lag("last").over(by_day).alias("gap_start"), F.col("first").alias("gap_end")
+    across = paired.where(F.col("prev").isNull()).select(
+        "room", "sensor", F.lag("day_last").over(by_day).alias("gap_start"), F.col("time").alias("gap_end")
     )
     pairs = within.unionByName(across).where(F.col("gap_start").isNotNull())
     pairs = pairs.withColumn("gap_s", F.unix_seconds("gap_end") - F.unix_seconds("gap_start"))
