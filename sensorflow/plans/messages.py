@@ -76,9 +76,9 @@ def publish_holdout_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     export_csv(test, export_path)
     exported = read_exported_csv(spark, export_path, LABELLED_SCHEMA)
     published = msg.publish_rows(exported, exclude=("label",))
-    topic_path = job_path(spark, "publish", "topic")
-    write_topic(published, path=topic_path, topic=INPUT_TOPIC)
-    return spark.read.parquet(topic_path).where(F.col("topic") == INPUT_TOPIC).select("value")
+    write_topic(published, path=job_path(spark, "publish", "topic"), topic=INPUT_TOPIC)
+    # The topic only grows; the job's result is what this run published.
+    return published
 
 
 def unseen_stream_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:

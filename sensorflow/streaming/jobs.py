@@ -34,9 +34,14 @@ from sensorflow.sources.topics import read_topic_stream
 _KEEP = ("partition", "offset")
 
 
-def _writer(df: DataFrame, checkpoint: str, available_now: bool, output_mode: str = "append"):
+def _writer(df: DataFrame, checkpoint: str, available_now: bool, output_mode: str = "append",
+            interval: str | None = None):
+    """A stream writer: run what is available and stop, or run until stopped, every
+    ``interval`` (such as '10 seconds') or as soon as data arrives."""
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
-    return writer.trigger(availableNow=True) if available_now else writer
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=interval) if interval else writer
 
 
 def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
@@ -58,21 +63,23 @@ def parsed_stream(records: DataFrame) -> DataFrame:
     return msg.parse_messages(records, (*_KEEP, "timestamp"))
 
 
-def parse_to_table(records: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def parse_to_table(records: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                   interval: str | None = None) -> StreamingQuery:
     """Append every parsed message once to a Parquet table, resuming from the checkpoint."""
     parsed = parsed_stream(records).select(*_KEEP, *MESSAGE_FIELDS)
-    query = _writer(parsed, checkpoint, available_now).format("parquet").start(sink)
+    query = _writer(parsed, checkpoint, available_now, interval=interval).format("parquet").start(sink)
     return _finish(query, available_now)
 
 
 def write_routes(routes: DataFrame, checkpoint: str, *, sink: str | None = None, servers: str | None = None,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Write ``(topic, value)`` rows once per micro-batch to Kafka or a topic-partitioned sink."""
     rows = routes.select("topic", "value")
+    writer = _writer(rows, checkpoint, available_now, interval=interval)
     if servers is not None:
-        writer = _writer(rows, checkpoint, available_now).format("kafka").option("kafka.bootstrap.servers", servers)
+        writer = writer.format("kafka").option("kafka.bootstrap.servers", servers)
         return _finish(writer.start(), available_now)
-    query = _writer(rows, checkpoint, available_now).format("parquet").partitionBy("topic").start(sink)
+    query = writer.format("parquet").partitionBy("topic").start(sink)
     return _finish(query, available_now)
 
 
@@ -105,9 +112,10 @@ def _changelog(path: str):
     return write
 
 
-def write_changelog(counts: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def write_changelog(counts: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                    interval: str | None = None) -> StreamingQuery:
     """Write each micro-batch's updated aggregate rows; see :func:`read_changelog`."""
-    writer = _writer(counts, checkpoint, available_now, output_mode="update").foreachBatch(_changelog(sink))
+    writer = _writer(counts, checkpoint, available_now, "update", interval).foreachBatch(_changelog(sink))
     return _finish(writer.start(), available_now)
 
 
@@ -143,12 +151,12 @@ def hourly_counts(records: DataFrame, lateness: str = "3 days", window: str = "1
 
 
 def ingest_file_stream(spark: SparkSession, root: str, sink: str, checkpoint: str, files: str = "*/*.csv",
-                       available_now: bool = True, **options) -> StreamingQuery:
+                       available_now: bool = True, interval: str | None = None, **options) -> StreamingQuery:
     """Read newly arrived sensor files as long readings and append them to a table.
 
     The file source remembers which files it has read in the checkpoint, so a
     restart appends only the rows of files that arrived since.
     """
     long = to_long_readings(read_sensor_files_stream(spark, root, files, **options)).select(*LONG_COLUMNS)
-    query = _writer(long, checkpoint, available_now).format("parquet").start(sink)
+    query = _writer(long, checkpoint, available_now, interval=interval).format("parquet").start(sink)
     return _finish(query, available_now)
