@@ -36,7 +36,7 @@ def sensor_from_path(path: Column | str) -> Column:
 def decode_file_uri(uri: Column | str) -> Column:
     """A reader's percent-encoded file URI as a plain path.
 
-    ``_metadata.file_path`` is a URI such as ``file:/root/a%20b/co2.csv``.  A literal
+    ``_metadata.file_path`` is a URI such as ``file:/data/a%20b/co2.csv``.  A literal
     ``+`` is escaped first, because URL decoding would otherwise turn it into a space.
     """
     col = F.col(uri) if isinstance(uri, str) else uri

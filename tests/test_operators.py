@@ -30,6 +30,7 @@ def ts(seconds: int) -> dt.datetime:
 
 
 def long_df(spark, rows):
+    # Readings built by these tests are made up for the test.
     return spark.createDataFrame(rows, LONG_SCHEMA)
 
 

@@ -29,6 +29,7 @@ def _local(path):
 
 
 def write_raw(root, room, name, lines):
+    # Sensor lines passed in by the tests are made up for the test.
     folder = os.path.join(_local(root), room)
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
