@@ -24,7 +24,12 @@ def _read(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     """DuckDB SQL computing job ``name`` over views named after the tables."""
-    body = _read(name)
+    return compose_sql(_read(name))
+
+
+def compose_sql(body: str) -> str:
+    """Complete a query that names shared subqueries as ``{long}``, ``{parsed}``, ...
+    by putting their definitions in front of it."""
     ctes = [f"{frag} AS (\n{_fill(_read('_' + frag))}\n)" for frag in _needs(body)]
     text = _fill(body).strip()
     if not ctes:
