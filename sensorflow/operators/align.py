@@ -8,15 +8,15 @@ two CO2 readings at one key give four rows, exactly as chained inner joins would
 Strategies
 ----------
 ``group`` (default)
-    One hash exchange on (room, time): each key gathers its readings per sensor, keys
-    missing a sensor are dropped, and the per-sensor lists are expanded into their
-    product.  The raw table is scanned once and shuffled once.  The readings are
-    partitioned on the key before grouping: the five readings of an instant come from
-    five different files, so a map-side combine would find almost nothing to merge,
-    and gathering on the reduce side spreads that work over every shuffle partition.
-    A group holds the readings of one room in one second, so it stays small however
-    large the table or any one room is, and hashing on time as well as room spreads a
-    large room over every partition.
+    Identical readings of a key are first counted, not listed: (room, time, sensor,
+    value) is aggregated with a map-side combine, so copies of a line collapse before
+    any shuffle, however many there are.  Each (room, time) then gathers its distinct
+    values per sensor with their counts (a list bounded by the distinct values of one
+    room in one second), keys missing a sensor are dropped, the lists are expanded
+    into their distinct combinations, and each combination is repeated by the product
+    of its counts, in pieces of at most ``PIECE`` rows so that no repeat is ever held
+    in memory whole.  The raw table is scanned once; hashing on time as well as room
+    spreads a room that holds a large share of the rows over every partition.
 ``join``
     Four chained inner equi-joins of per-sensor slices.  Catalyst pushes each slice's
     sensor filter into its own scan, so this reads and shuffles the table once per
@@ -36,6 +36,9 @@ from pyspark.sql import functions as F
 from sensorflow.operators.readings import sensor_slice
 from sensorflow.schemas import ALIGNED_SENSORS, KEYS
 
+# Largest number of identical aligned rows produced from one array at a time.
+PIECE = 100_000
+
 
 def align_sensors(
     long_readings: DataFrame,
@@ -61,19 +64,29 @@ def align_sensors(
 
 
 def _align_by_group(usable: DataFrame, sensors, keys) -> DataFrame:
-    # Each reading is wrapped in a struct so that a NULL value survives collect_list.
+    counted = usable.groupBy(*keys, "sensor", "value").agg(F.count(F.lit(1)).alias("n"))
+    # A struct keeps a NULL value in the list; n is how many readings carried it.
     lists = [
-        F.collect_list(F.when(F.col("sensor") == F.lit(s), F.struct(F.col("value").alias("v")))).alias(c)
+        F.collect_list(
+            F.when(F.col("sensor") == F.lit(s), F.struct(F.col("value").alias("v"), F.col("n").alias("n")))
+        ).alias(c)
         for s, c in sensors
     ]
-    grouped = usable.repartition(*[F.col(k) for k in keys]).groupBy(*keys).agg(*lists)
+    grouped = counted.groupBy(*keys).agg(*lists)
     complete = F.lit(True)
     for _, c in sensors:
         complete = complete & (F.size(c) > 0)
-    out = grouped.where(complete)
+    combos = grouped.where(complete)
+    copies = F.lit(1).cast("long")
     for _, c in sensors:
-        out = out.withColumn(c, F.explode(c)).withColumn(c, F.col(c).getField("v"))
-    return out
+        combos = combos.withColumn(c, F.explode(c))
+        copies = copies * F.col(c).getField("n")
+    combos = combos.select(*keys, *[F.col(c).getField("v").alias(c) for _, c in sensors], copies.alias("__copies"))
+    pieces = combos.withColumn(
+        "__piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("__copies") - 1) / F.lit(PIECE))))
+    ).withColumn("__n", F.least(F.lit(PIECE).cast("long"), F.col("__copies") - F.col("__piece") * F.lit(PIECE)))
+    out = pieces.withColumn("__one", F.explode(F.array_repeat(F.lit(True), F.col("__n").cast("int"))))
+    return out.select(*keys, *[c for _, c in sensors])
 
 
 def _align_by_join(usable: DataFrame, sensors, keys) -> DataFrame:

@@ -131,13 +131,28 @@ def test_aggregate_alignment_rejects_repeated_keys(spark):
         align_sensors(long_df(spark, rows), strategy="aggregate").collect()
 
 
-def test_group_alignment_is_one_exchange(spark):
+def test_group_alignment_plan(spark):
     rows = five("A", 0)
     plan = align_sensors(long_df(spark, rows))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") <= 1
+    # Copies collapse in a map-side combine before the first exchange; the second
+    # gathers each key's distinct values.
+    assert plan.count("Exchange hashpartitioning") <= 2
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
+def test_alignment_key_flooded_with_copies(spark):
+    from sensorflow.operators.align import PIECE
+
+    copies = 2 * PIECE + 1
+    flood = spark.range(copies).select(
+        F.lit(ts(0)).alias("time"), F.lit(1.0).alias("value"), F.lit("A").alias("room"), F.lit("pir").alias("sensor")
+    )
+    rest = long_df(spark, five("A", 0)[1:] + [(ts(0), 401.0, "A", "co2")])
+    out = align_sensors(flood.unionByName(rest))
+    counts = {r["co2_value"]: r["n"] for r in out.groupBy("co2_value").agg(F.count("*").alias("n")).collect()}
+    assert counts == {400.0: copies, 401.0: copies}
+
+
 # -- labels --------------------------------------------------------------------------
 
 
