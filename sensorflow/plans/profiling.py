@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators import profile
+from sensorflow.operators.sessions import occupancy_sessions
 from sensorflow.plans import stages
 from sensorflow.schemas import ALIGNED_SENSORS, MEASUREMENTS
 
@@ -130,3 +131,9 @@ def distinct_rooms_and_sensors(spark: SparkSession, tables_dir: str) -> DataFram
     return overall.select(F.lit("all").alias("scope"), "n_rooms", "n_sensors").unionByName(
         per_sensor.select(F.col("sensor").alias("scope"), "n_rooms", "n_sensors")
     )
+
+
+def room_occupancy_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per room, spans of occupied aligned rows no more than five minutes apart: when
+    each session started and ended, how many rows it holds and its mean CO2."""
+    return occupancy_sessions(stages.labelled_table(spark, tables_dir), gap_s=300)

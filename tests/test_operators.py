@@ -398,3 +398,41 @@ def test_parse_handles_binary_schema(spark):
                                                  T.StructField("partition", T.IntegerType()),
                                                  T.StructField("offset", T.LongType())]))
     assert msg.parse_messages(df).collect() == []
+
+
+# -- occupancy sessions --------------------------------------------------------------
+
+
+def test_sessions_cross_midnight_and_split_on_gaps(spark):
+    from sensorflow.operators.sessions import occupancy_sessions
+
+    schema = ("co2_value double, temp_value double, light_value double, humidity_value double, "
+              "time timestamp, room string, label int")
+    midnight = dt.datetime(2025, 3, 2)
+    rows = [
+        (500.0, 1.0, 1.0, 1.0, midnight - dt.timedelta(seconds=100), "A", 1),
+        (700.0, 1.0, 1.0, 1.0, midnight + dt.timedelta(seconds=100), "A", 1),  # same session across days
+        (None, 1.0, 1.0, 1.0, midnight + dt.timedelta(seconds=100), "A", 1),  # repeat at one instant
+        (600.0, 1.0, 1.0, 1.0, midnight + dt.timedelta(seconds=1000), "A", 1),  # new session after a gap
+        (900.0, 1.0, 1.0, 1.0, midnight + dt.timedelta(seconds=1100), "A", 0),  # empty rows do not count
+        (400.0, 1.0, 1.0, 1.0, midnight, "B", 1),
+        (400.0, 1.0, 1.0, 1.0, midnight, None, 1),
+        (400.0, 1.0, 1.0, 1.0, None, "B", 1),
+    ]
+    got = sorted(tuple(r) for r in occupancy_sessions(spark.createDataFrame(rows, schema), 300).collect())
+    assert got == [
+        ("A", midnight - dt.timedelta(seconds=100), midnight + dt.timedelta(seconds=100), 3, 200, 600.0),
+        ("A", midnight + dt.timedelta(seconds=1000), midnight + dt.timedelta(seconds=1000), 1, 0, 600.0),
+        ("B", midnight, midnight, 1, 0, 400.0),
+    ]
+
+
+def test_sessions_chain_over_many_days(spark):
+    from sensorflow.operators.sessions import occupancy_sessions
+
+    schema = ("co2_value double, temp_value double, light_value double, humidity_value double, "
+              "time timestamp, room string, label int")
+    start = dt.datetime(2025, 3, 1, 23, 0)
+    rows = [(1.0, 1.0, 1.0, 1.0, start + dt.timedelta(seconds=200 * i), "A", 1) for i in range(2000)]
+    got = occupancy_sessions(spark.createDataFrame(rows, schema), 300).collect()
+    assert len(got) == 1 and got[0]["n_rows"] == 2000 and got[0]["duration_s"] == 200 * 1999
