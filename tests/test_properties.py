@@ -84,3 +84,43 @@ def test_publish_then_parse_returns_the_fields(spark, rows):
     back = msg.parse_messages(records).drop("partition", "offset", "text").collect()
     want = Counter(tuple(_key(x) for x in r[:6]) for r in rows)
     assert Counter(tuple(_key(x) for x in r) for r in back) == want
+
+
+# Times and scores made up for the test, with ties and NULLs.
+times = st.lists(st.one_of(st.none(), st.integers(0, 20)), min_size=1, max_size=60)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(ts=times, buckets=st.integers(1, 6))
+def test_time_rank_equals_brute_force(spark, ts, buckets):
+    from sensorflow.operators.ranking import time_ranks
+
+    rows = [(None if t is None else T0 + dt.timedelta(seconds=t),) for t in ts]
+    got = {r["time"]: r["rank"] for r in time_ranks(spark.createDataFrame(rows, "time timestamp"), buckets=buckets).collect()}
+    n = len(ts)
+    key = lambda t: -1 if t is None else t
+    for t in set(ts):
+        earlier = sum(1 for u in ts if key(u) < key(t))
+        want = 0.0 if n == 1 else earlier / (n - 1)
+        assert math.isclose(got[None if t is None else T0 + dt.timedelta(seconds=t)], want, rel_tol=1e-12)
+
+
+scored = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 8).map(float)), st.one_of(st.none(), st.integers(0, 1))),
+                  max_size=60)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=scored, buckets=st.integers(1, 5))
+def test_exact_auc_equals_brute_force(spark, pairs, buckets):
+    from sensorflow.operators.ranking import exact_auc
+
+    row = exact_auc(spark.createDataFrame(pairs, "score double, label int"), "score", buckets=buckets).first()
+    usable = [(s, y) for s, y in pairs if s is not None and y is not None]
+    pos = [s for s, y in usable if y == 1]
+    neg = [s for s, y in usable if y == 0]
+    assert (row["n_pos"], row["n_neg"]) == (len(pos), len(neg))
+    if not pos or not neg:
+        assert row["auc"] is None
+    else:
+        wins = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg)
+        assert math.isclose(row["auc"], wins / (len(pos) * len(neg)), rel_tol=1e-12)
