@@ -24,10 +24,12 @@ def decode_value(value: Column | str) -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
-def split_fields(text: Column | str) -> Column:
-    """Every comma splits, trailing empty fields included."""
+def split_fields(text: Column | str, sep: str = ",") -> Column:
+    """Every separator splits (no quoting), trailing empty fields included."""
+    import re
+
     col = F.col(text) if isinstance(text, str) else text
-    return F.split(col, ",", -1)
+    return F.split(col, re.escape(sep), -1)
 
 
 def field(fields: Column, index: int) -> Column:
@@ -49,12 +51,12 @@ def parse_time(text: Column) -> Column:
     )
 
 
-def message_fields(text: Column | str, parts: Column | None = None) -> list[Column]:
+def message_fields(text: Column | str, parts: Column | None = None, sep: str = ",") -> list[Column]:
     """The six scoring columns of a decoded message, named as in ``MESSAGE_FIELDS``.
 
     ``parts`` may name an already split line, so a line is split once, not per field.
     """
-    parts = split_fields(text) if parts is None else parts
+    parts = split_fields(text, sep) if parts is None else parts
     out = [parse_double(field(parts, i)).alias(name) for i, name in enumerate(MESSAGE_FIELDS[:4])]
     out.append(parse_time(field(parts, 4)).alias(MESSAGE_FIELDS[4]))
     out.append(field(parts, 5).alias(MESSAGE_FIELDS[5]))

@@ -22,7 +22,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
     return records.select(decode_value("value").alias("value"))
 
 
-def parse_messages(records: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
+def parse_messages(records: DataFrame, keep: Sequence[str] = ("partition", "offset"), sep: str = ",") -> DataFrame:
     """The six scoring fields of each record, with the ``keep`` columns of the record.
 
     Never raises: an absent, empty or malformed field is NULL and a NULL value gives
@@ -31,7 +31,7 @@ def parse_messages(records: DataFrame, keep: Sequence[str] = ("partition", "offs
     decoded = records.select(*keep, decode_value("value").alias(TEXT))
     # Split once in its own projection; the optimizer keeps a non-trivial expression
     # that is used six times computed once instead of inlining it into every field.
-    split = decoded.select(*keep, TEXT, split_fields(TEXT).alias("__parts"))
+    split = decoded.select(*keep, TEXT, split_fields(TEXT, sep).alias("__parts"))
     return split.select(*keep, *message_fields(TEXT, F.col("__parts")), TEXT)
 
 

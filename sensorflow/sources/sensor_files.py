@@ -26,26 +26,31 @@ _TREE_SCHEMA = T.StructType(
 )
 
 
-def _csv_reader(spark: SparkSession, schema: T.StructType):
+def _csv_reader(spark: SparkSession, schema: T.StructType | None, sep: str = ","):
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", True)
     return (
-        spark.read.schema(schema)
-        .option("header", False)
-        .option("sep", ",")
+        reader.option("header", False)
+        .option("sep", sep)
         .option("mode", "PERMISSIVE")
         .option("nanValue", "NaN")
     )
 
 
-def read_sensor_files(spark: SparkSession, root: str, files: str = "*/*.csv") -> DataFrame:
+def read_sensor_files(spark: SparkSession, root: str, files: str = "*/*.csv", sep: str = ",",
+                      schema: T.StructType | None = FILE_SCHEMA) -> DataFrame:
     """Raw lines of every file matching ``<root>/<files>`` as (file_path, epoch, reading).
 
     A field that does not parse gives NULL rather than failing the scan.  Narrow
     ``files`` (for example ``"*/co2.csv"``) to prune whole files from the scan.
+    ``schema=None`` infers the two column types, at the cost of an extra pass over
+    the files; the declared schema is the default.
     """
-    return _csv_reader(spark, FILE_SCHEMA).csv(f"{root.rstrip('/')}/{files}").select(
+    raw = _csv_reader(spark, schema, sep).csv(f"{root.rstrip('/')}/{files}")
+    first, second = raw.columns[:2]
+    return raw.select(
         decode_file_uri(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("epoch"),
-        F.col("reading"),
+        F.col(first).try_cast("long").alias("epoch"),
+        F.col(second).try_cast("double").alias("reading"),
     )
 
 
