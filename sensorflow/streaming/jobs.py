@@ -83,6 +83,28 @@ def write_routes(routes: DataFrame, checkpoint: str, *, sink: str | None = None,
     return _finish(query, available_now)
 
 
+def write_routes_each(routes: DataFrame, checkpoint: str, writers: dict, available_now: bool = True,
+                      interval: str | None = None) -> StreamingQuery:
+    """Route each micro-batch to unlike sinks: ``writers`` maps a topic to a function
+    that writes that topic's ``value`` rows (a DataFrame).
+
+    The batch is persisted while its topics are written and always released; topics
+    with no rows in a batch, and empty batches, write nothing.  A failed batch is
+    retried whole on restart, so each writer should tolerate a repeated batch.
+    """
+    from sensorflow.operators.columns import cached
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.select("topic", "value")) as rows:
+            present = {r["topic"] for r in rows.select("topic").distinct().collect()}
+            for topic, writer in writers.items():
+                if topic in present:
+                    writer(rows.where(F.col("topic") == F.lit(topic)).select("value"))
+
+    writer = _writer(routes, checkpoint, available_now, interval=interval).foreachBatch(write)
+    return _finish(writer.start(), available_now)
+
+
 def threshold_routes(records: DataFrame, threshold: float = 700.0) -> DataFrame:
     """Route scorable messages by a fixed CO2 rule standing in for the model."""
     return msg.route(msg.threshold_predictions(msg.scorable(parsed_stream(records)), "co2_value", threshold))

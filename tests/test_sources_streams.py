@@ -143,3 +143,19 @@ def test_file_ingest_stream_appends_only_new_files(spark):
     rows = spark.read.parquet(sink).collect()
     assert sorted((r["room"], r["sensor"]) for r in rows) == [("A", "co2"), ("A", "co2"), ("B b", "pir")]
     assert spark.read.parquet(sink).where(F.col("time").isNull()).count() == 0
+
+
+def test_routes_to_unlike_sinks_per_batch(spark):
+    base = fresh(spark, "each")
+    landing, ckpt = f"{base}/landing", f"{base}/ckpt"
+    lines = ["800,21,10,50,2025-01-01 00:00:00,A", "500,21,10,50,2025-01-01 00:00:05,A",
+             "900,21,10,50,2025-01-01 00:00:10,B"]
+    _records(spark, lines).write.mode("append").parquet(landing)
+    writers = {
+        "office-activity": lambda df: df.write.mode("append").parquet(f"{base}/activity"),
+        "office-no-activity": lambda df: df.write.mode("append").json(f"{base}/no_activity"),
+    }
+    jobs.write_routes_each(jobs.threshold_routes(jobs.record_stream(spark, path=landing)), ckpt, writers)
+    assert sorted(r["value"] for r in spark.read.parquet(f"{base}/activity").collect()) == ["1.0", "1.0"]
+    assert [r["value"] for r in spark.read.json(f"{base}/no_activity").collect()] == ["0.0"]
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
