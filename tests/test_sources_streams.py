@@ -155,7 +155,8 @@ def test_routes_to_unlike_sinks_per_batch(spark):
         "office-activity": lambda df: df.write.mode("append").parquet(f"{base}/activity"),
         "office-no-activity": lambda df: df.write.mode("append").json(f"{base}/no_activity"),
     }
+    persisted = spark.sparkContext._jsc.getPersistentRDDs().size()
     jobs.write_routes_each(jobs.threshold_routes(jobs.record_stream(spark, path=landing)), ckpt, writers)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == persisted
     assert sorted(r["value"] for r in spark.read.parquet(f"{base}/activity").collect()) == ["1.0", "1.0"]
     assert [r["value"] for r in spark.read.json(f"{base}/no_activity").collect()] == ["0.0"]
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
