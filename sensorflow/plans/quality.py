@@ -58,7 +58,7 @@ def gaps(series: DataFrame, periods: dict[str, int], factor: int = 3) -> DataFra
     window partition is therefore at most one day of one series (86,400 distinct
     seconds), however long a series is or however many rows one room holds.  The
     day's first and last times come from the same windowed pass, so the readings
-    are scanned and shuffled once; the second window runs over one row per day.
+    are scanned once; the second window runs over one row per day.
     """
     period = F.lit(None).cast("long")
     for name, secs in periods.items():
