@@ -66,12 +66,15 @@ def read_sensor_files_stream(spark: SparkSession, root: str, files: str = "*/*.c
     )
 
 
-def write_sensor_tree(long_readings: DataFrame, path: str) -> None:
+def write_sensor_tree(long_readings: DataFrame, path: str, regroup: bool = False) -> None:
     """Write long readings as headerless ``epoch,value`` CSV files, one folder per series.
 
-    Range partitioning on (room, sensor, time) gives each task a contiguous run of
-    series, so a large series spreads over several tasks and small series share one,
-    instead of one task per series.
+    By default each task writes the rows it holds, with no shuffle: readings that
+    come from file scans are already clustered by series, so each task writes a few
+    files and the tasks stay as balanced as the scan.  With ``regroup`` (for input
+    scattered across tasks, such as the output of a hash aggregation) the rows are
+    first range-partitioned on (room, sensor, time), so each task writes a contiguous
+    run of series and a large series spreads over several tasks.
     """
     rows = long_readings.select(
         F.unix_seconds("time").alias("epoch"),
@@ -79,9 +82,10 @@ def write_sensor_tree(long_readings: DataFrame, path: str) -> None:
         F.col("room"),
         F.col("sensor"),
     )
+    if regroup:
+        rows = rows.repartitionByRange("room", "sensor", "epoch")
     (
-        rows.repartitionByRange("room", "sensor", "epoch")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .partitionBy("room", "sensor")
         .option("header", False)
         .option("nanValue", "NaN")
