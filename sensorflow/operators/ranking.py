@@ -23,12 +23,16 @@ def prefix_sums(keyed: DataFrame, key: str, weights: list[str], buckets: int | N
     sum of each weight over all rows with a smaller key, as ``<weight>_before``, and
     the sum over all rows, as ``<weight>_total``.
 
-    ``keyed`` must hold each key value once (aggregate it first).
+    ``keyed`` must hold each key value once (aggregate it first).  Without
+    ``buckets`` the range partitions follow the session's shuffle settings and
+    adaptive execution may merge small ones; merged partitions are adjacent ranges,
+    so bucket order stays key order and a short key list costs few tasks.
     """
-    spark = keyed.sparkSession
     if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = keyed.repartitionByRange(buckets, _order(key)).withColumn("__bucket", F.spark_partition_id())
+        ranged = keyed.repartitionByRange(_order(key))
+    else:
+        ranged = keyed.repartitionByRange(buckets, _order(key))
+    ranged = ranged.withColumn("__bucket", F.spark_partition_id())
     # Range partition i holds the i-th range of keys, so bucket order is key order.
     totals = ranged.groupBy("__bucket").agg(*[F.sum(w).alias(f"__t_{w}") for w in weights])
     earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
