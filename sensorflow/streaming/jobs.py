@@ -44,6 +44,22 @@ def _writer(df: DataFrame, checkpoint: str, available_now: bool, output_mode: st
     return writer.trigger(processingTime=interval) if interval else writer
 
 
+def _start(writer, spark: SparkSession, state_partitions: int | None, path: str | None = None) -> StreamingQuery:
+    """Start a query; with ``state_partitions`` its state is split into that many
+    partitions.  A stateful query takes the count from the session when it first
+    starts and keeps it in its checkpoint afterwards, so the setting is changed only
+    while the query starts (the query copies the session settings) and restored."""
+    key = "spark.sql.shuffle.partitions"
+    if state_partitions is None:
+        return writer.start(path) if path else writer.start()
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     if available_now:
         query.awaitTermination()
@@ -135,10 +151,15 @@ def _changelog(path: str):
 
 
 def write_changelog(counts: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                    interval: str | None = None) -> StreamingQuery:
-    """Write each micro-batch's updated aggregate rows; see :func:`read_changelog`."""
+                    interval: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Write each micro-batch's updated aggregate rows; see :func:`read_changelog`.
+
+    ``state_partitions`` sizes the aggregation state on the query's first start
+    (adaptive execution does not resize stream state); size it to the number of keys
+    the state will hold, not to the batch jobs' shuffle width.
+    """
     writer = _writer(counts, checkpoint, available_now, "update", interval).foreachBatch(_changelog(sink))
-    return _finish(writer.start(), available_now)
+    return _finish(_start(writer, counts.sparkSession, state_partitions), available_now)
 
 
 def read_changelog(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
