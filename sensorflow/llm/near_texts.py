@@ -1,9 +1,10 @@
 """Near-duplicate documents by banded SetSketch registers, confirmed on whole shingle sets.
 
 Documents with equal sets are one class.  Classes that share a band are candidates.  As
-groups of copies can be large, not all pairs of a band are compared: in each round one
-member of a band is compared with those members that are not yet grouped with it.  When
-few are left outside the largest group of their band, they are compared with all others.  So every pair of
+groups of copies can be large, pairs of a band are not listed: twice, one member of each
+band is compared with those not yet grouped with it, which groups most copies.  Bands that
+still hold several groups are joined to clusters, whose members meet block by block; there
+all candidates in different groups are compared, and only links leave the task.  So every pair of
 candidates is either compared or already in one group.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from sensorflow.llm.apply import map_texts
 from sensorflow.llm.components import components, written
 from sensorflow.llm.sketches import band_keys, registers, shingles, similarity
-from sensorflow.llm.text import LOWER, mix
+from sensorflow.llm.text import LOWER, mix, ragged
 from sensorflow.sources.tables import read_table
 
 #: Percent of the union of two sets that they must share.
@@ -26,7 +27,9 @@ ALIKE = 80
 #: estimate is off by more in about one of a million pairs.
 MARGIN = 0.16
 #: Rounds in which one member of each band is compared with the rest.
-ROUNDS = 4
+ROUNDS = 2
+#: Members of a cluster that a task holds of each of two blocks.
+BLOCK = 1024
 #: Ids up to this number are broadcast to pick documents; more are joined by a shuffle.
 BROADCAST_IDS = 4_000_000
 
@@ -60,11 +63,13 @@ def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     def make():
         def run(data, bounds):
             hashes, firsts = shingles(LOWER[data], bounds, words)
-            return [pa.array(_set_keys(hashes, firsts), pa.binary()), pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(hashes.view(np.int64)))]
+            lists = pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(hashes.view(np.int64)))
+            powers = [p.tobytes() for p in registers(hashes, firsts)]
+            return [pa.array(_set_keys(hashes, firsts), pa.binary()), lists, pa.array(powers, pa.binary())]
 
         return run
 
-    return map_texts(docs, "text", [], "set_key binary, shingles array<long>", make)
+    return map_texts(docs, "text", [], "set_key binary, shingles array<long>, registers binary", make)
 
 
 def _probable(pairs: DataFrame, least: float) -> DataFrame:
@@ -104,11 +109,10 @@ def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", word
         ids = F.broadcast(ids)
     source = docs.select(F.col(doc_id).cast("long").alias("__id"), F.col(text).alias("text")).join(ids, "__id", "left_semi")
     sets = written(_shingle_sets(source, words).join(members.select("set_key"), "set_key", "left_semi").dropDuplicates(["set_key"]), "sets")
-    told = written(one.select("set_key", "n_shingles", "registers").join(members.select("set_key"), "set_key", "left_semi").dropDuplicates(["set_key"]), "told")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Of ``key_a, a, key_b, b``, the pairs that are alike."""
-        side = lambda x: told.select(F.col("set_key").alias(f"key_{x}"), F.col("n_shingles").alias(f"n_{x}"), F.col("registers").alias(f"r_{x}"))
+        side = lambda x: sets.select(F.col("set_key").alias(f"key_{x}"), F.size("shingles").alias(f"n_{x}"), F.col("registers").alias(f"r_{x}"))
         probable = written(_probable(pairs.join(side("a"), "key_a").join(side("b"), "key_b"), alike / 100 - MARGIN), "probable")
         whole = lambda x: sets.select(F.col("set_key").alias(f"key_{x}"), F.col("shingles").alias(f"s_{x}"))
         both = probable.join(whole("b"), "key_b").join(whole("a"), "key_a")
@@ -116,39 +120,74 @@ def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", word
         return both.where(100 * common >= alike * (F.size("s_a") + F.size("s_b") - common)).select("a", "b")
 
     ends = lambda x, y: [F.col(f"{x}.set_key").alias("key_a"), F.col(f"{x}.id").alias("a"), F.col(f"{y}.set_key").alias("key_b"), F.col(f"{y}.id").alias("b")]
-    groups, few = None, members.count()
+    groups = None
     for turn in range(ROUNDS + 1):
         # Members with their groups so far; bands that hold one group need no more work.
         grouped = bands.withColumn("group", F.col("id"))
         if groups is not None:
             grouped = bands.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
-        grouped = written(grouped, "grouped")
-        sizes = grouped.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("band")
-        sizes = sizes.agg(F.sum("n").alias("all"), F.max(F.struct("n", "group")).alias("main")).where(F.col("all") > F.col("main.n"))
-        left = sizes.agg(F.sum(F.col("all") * (F.col("all") - F.col("main.n")))).first()[0]
-        if not left and groups is not None:
+        order: Column = F.col("id") if turn == 0 else F.xxhash64("set_key", F.lit(turn))
+        chief = grouped.groupBy("band").agg(F.min(F.struct(order.alias("o"), "set_key", "id", "group")).alias("chief"), F.min("group").alias("low"), F.max("group").alias("high"))
+        apart = written(grouped.join(chief.where("low != high").select("band", "chief"), "band"), "open-bands")
+        if groups is not None and apart.isEmpty():
             break
-        last = turn > 0 and (left <= few or turn == ROUNDS)
-        if last:
-            pairs = _rest(grouped.join(sizes.select("band", F.col("main.group").alias("main")), "band"), ends)
+        if turn < ROUNDS:
+            own, other = [F.col("chief.set_key").alias("key_a"), F.col("chief.id").alias("a")], [F.col("set_key").alias("key_b"), F.col("id").alias("b")]
+            found = written(confirmed(apart.where("group != chief.group").select(*own, *other).distinct()), "links")
         else:
-            order: Column = F.col("id") if turn == 0 else F.xxhash64("set_key", F.lit(turn))
-            chief = grouped.groupBy("band").agg(F.min(F.struct(order.alias("o"), "set_key", "id", "group")).alias("chief"))
-            apart = grouped.alias("m").join(chief.alias("c"), "band").where("m.group != c.chief.group")
-            pairs = apart.select(*ends("c.chief", "m")).distinct()
-        found = written(confirmed(pairs), "links")
+            found = written(_cluster_links(apart, sets, alike), "links")
         before = links if groups is None else groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = components(before.unionByName(found))
-        if last:
-            break
     return sketches.select("doc_id", "n_shingles"), groups
 
 
-def _rest(marked: DataFrame, ends) -> DataFrame:
-    """Each pair of members of a band in different groups; those of its ``main`` group meet others only."""
-    others = marked.where("group != main").alias("x")
-    apart = others.join(marked.alias("y"), "band").where("x.group != y.group and (y.group = y.main or x.set_key < y.set_key)")
-    return apart.select(*ends("x", "y")).distinct()
+def _cluster_links(apart: DataFrame, sets: DataFrame, alike: int) -> DataFrame:
+    """``a, b``: links that join all groups of ``apart`` that any alike candidates join."""
+    clusters = components(apart.select(F.col("id").alias("a"), F.col("chief.id").alias("b")))
+    rows = apart.select("set_key", "id", "group").distinct().join(clusters.withColumnRenamed("node", "id"), "id", "left")
+    rows = rows.select("set_key", "id", "group", F.coalesce("component", "id").alias("cluster"))
+    blocks = rows.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    rows = rows.join(blocks, "cluster").join(sets, "set_key").withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("blocks")))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = rows.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("other", "blocks", "set_key")
+
+    def compare(part: pa.Table) -> pa.Table:
+        first, last = part["i"][0].as_py(), part["j"][0].as_py()
+        lists = part["shingles"].combine_chunks()
+        powers = np.frombuffer(b"".join(part["registers"].to_pylist()), np.uint8).reshape(part.num_rows, -1)
+        second = np.ones(part.num_rows, bool) if first == last else part["own"].to_numpy() != first
+        pairs = block_links(part["group"].to_numpy(), lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), band_keys(powers), second, first == last, alike)
+        ids = part["id"].to_numpy()
+        return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+
+    return rows.groupBy("cluster", "i", "j").applyInArrow(compare, "a long, b long")
+
+
+def block_links(group: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, bands: np.ndarray, second: np.ndarray, alone: bool, alike: int) -> np.ndarray:
+    """Row pairs of alike sets that join groups, among rows that share a band.
+
+    Rows of the first block meet those of the ``second``, or with ``alone`` all rows each
+    other.  Groups that a pair joins are one from then on.
+    """
+    group, firsts = group.copy(), np.cumsum(sizes) - sizes
+    codes = np.unique(shingles, return_inverse=True)[1]
+    held, found = np.zeros(len(codes) + 1, bool), []
+    for x in range(len(group)) if alone else np.flatnonzero(~second).tolist():
+        near = np.flatnonzero(second & (group != group[x]))
+        near = near[near > x] if alone else near
+        near = near[np.minimum(sizes[near], sizes[x]) * 100 >= alike * np.maximum(sizes[near], sizes[x])]
+        near = near[(bands[near] == bands[x]).any(1)] if len(near) else near
+        if not len(near):
+            continue
+        own = codes[firsts[x] : firsts[x] + sizes[x]]
+        held[own] = True
+        common = np.add.reduceat(held[codes[ragged(firsts[near], sizes[near])]].astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+        held[own] = False
+        for y in near[100 * common >= alike * (sizes[near] + sizes[x] - common)].tolist():
+            if group[y] != group[x]:
+                found.append((x, y))
+                group[group == group[y]] = group[x]
+    return np.array(found, np.int64).reshape(-1, 2)
 
 
 def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
