@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorflow.session import written
+
 
 def _order(key: str) -> Column:
     return F.col(key).asc_nulls_first()
@@ -32,8 +34,9 @@ def prefix_sums(keyed: DataFrame, key: str, weights: list[str], buckets: int | N
         ranged = keyed.repartitionByRange(_order(key))
     else:
         ranged = keyed.repartitionByRange(buckets, _order(key))
-    ranged = ranged.withColumn("__bucket", F.spark_partition_id())
-    # Range partition i holds the i-th range of keys, so bucket order is key order.
+    # Range partition i holds the i-th range of keys, so bucket order is key order.  The
+    # buckets are written once: planned twice, the ranges would be drawn anew and differ.
+    ranged = written(ranged.withColumn("__bucket", F.spark_partition_id()), "ranges")
     totals = ranged.groupBy("__bucket").agg(*[F.sum(w).alias(f"__t_{w}") for w in weights])
     earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
@@ -101,7 +104,7 @@ def exact_auc(df: DataFrame, score: str, label: str = "label", buckets: int | No
     return agg.select(
         "n_pos",
         "n_neg",
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("__wins") / (F.col("n_pos") * F.col("n_neg")))
+        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("__wins") / (F.col("n_pos").cast("double") * F.col("n_neg")))
         .cast("double")
         .alias("auc"),
     )

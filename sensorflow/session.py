@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SAFE = re.compile(r"[^A-Za-z0-9_.-]+")
 
@@ -49,3 +50,13 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     app = _SAFE.sub("_", spark.sparkContext.applicationId)
     clean = [_SAFE.sub("_", p) for p in parts]
     return "/".join([shared_dir(spark), "sensorflow", app] + clean)
+
+
+def written(df: DataFrame, *name: str) -> DataFrame:
+    """``df`` written once to a new folder under the shared one and read back.
+
+    All that is built on the result reads the same rows, and none of it runs ``df`` again.
+    """
+    path = job_path(df.sparkSession, *name, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -179,16 +179,16 @@ def room_activity_counts(predictions: DataFrame) -> DataFrame:
     )
 
 
-def hourly_counts(records: DataFrame, lateness: str = "3 days", window: str = "1 hour") -> DataFrame:
+def hourly_counts(records: DataFrame, window: str = "1 hour") -> DataFrame:
     """Scorable messages per room and event-time hour, kept in checkpointed state.
 
-    The watermark trails the latest event time by ``lateness`` plus one window, so a
-    message arriving up to ``lateness`` after its hour still counts; older state is
-    dropped.
+    Every message counts, however late it arrives and whatever times other messages
+    state: there is no watermark, which one message from the future would advance for
+    all.  The state holds one entry for each row of the result; for long-running streams
+    keep it in the RocksDB state store.
     """
     rows = msg.scorable(parsed_stream(records)).select("room", "time")
-    windowed = rows.withWatermark("time", f"{lateness} {window}")
-    return windowed.groupBy("room", F.window("time", window).alias("w")).agg(
+    return rows.groupBy("room", F.window("time", window).alias("w")).agg(
         F.count(F.lit(1)).alias("n_messages")
     ).select("room", F.col("w.start").alias("hour_start"), "n_messages")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import messages as msg
 from sensorflow.operators.align import align_sensors
+from sensorflow.operators.ranking import exact_auc
 from sensorflow.schemas import LABELLED_SCHEMA, LONG_SCHEMA
 
 SENSORS = ["pir", "co2", "temperature", "light", "humidity", "Light"]
@@ -124,3 +125,18 @@ def test_exact_auc_equals_brute_force(spark, pairs, buckets):
     else:
         wins = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg)
         assert math.isclose(row["auc"], wins / (len(pos) * len(neg)), rel_tol=1e-12)
+
+
+def test_auc_of_many_distinct_scores_equals_a_sort(spark):
+    n = 1_000_000
+    rows = spark.range(0, n, 1, 7).select(
+        (F.pmod(F.xxhash64("id"), F.lit(2**50)) / 2.0**50).alias("score"), (F.xxhash64("id", F.lit(1)) % 2 == 0).cast("int").alias("label")
+    )
+    data = rows.toPandas().sort_values("score")
+    rank = data["score"].rank().to_numpy()
+    pos, neg = int((data["label"] == 1).sum()), int((data["label"] == 0).sum())
+    truth = (rank[(data["label"] == 1).to_numpy()].sum() - pos * (pos + 1) / 2) / pos / neg
+    for buckets in (None, 16):
+        got = exact_auc(rows, "score", buckets=buckets).first()
+        assert (got["n_pos"], got["n_neg"]) == (pos, neg)
+        assert abs(got["auc"] - truth) < 1e-9

@@ -118,8 +118,9 @@ def test_parse_stream_equals_batch_parse(spark):
 def test_hourly_counts_accept_late_rows(spark):
     base = fresh(spark, "hourly")
     landing, sink, ckpt = f"{base}/landing", f"{base}/sink", f"{base}/ckpt"
-    first = ["1,2,3,4,2025-01-05 10:00:00,A", "1,2,3,4,2025-01-05 10:30:00,A", "1,2,3,4,2025-01-05 11:00:00,B"]
-    late = ["1,2,3,4,2025-01-02 11:10:00,A", "1,2,3,4,2025-01-05 10:59:59,A"]
+    first = ["1,2,3,4,2025-01-05 10:00:00,A", "1,2,3,4,2025-01-05 10:30:00,A", "1,2,3,4,2025-01-05 11:00:00,B",
+             "1,2,3,4,2099-01-01 00:00:00,B"]
+    late = ["1,2,3,4,2025-01-01 09:00:00,B", "1,2,3,4,2025-01-02 11:10:00,A", "1,2,3,4,2025-01-05 10:59:59,A"]
     _records(spark, first).write.mode("append").parquet(landing)
     jobs.write_changelog(jobs.hourly_counts(jobs.record_stream(spark, path=landing)), sink, ckpt)
     _records(spark, late, 10).write.mode("append").parquet(landing)
@@ -129,6 +130,8 @@ def test_hourly_counts_accept_late_rows(spark):
         ("A", dt.datetime(2025, 1, 5, 10)): 3,
         ("B", dt.datetime(2025, 1, 5, 11)): 1,
         ("A", dt.datetime(2025, 1, 2, 11)): 1,
+        ("B", dt.datetime(2025, 1, 1, 9)): 1,
+        ("B", dt.datetime(2099, 1, 1, 0)): 1,
     }
 
 
