@@ -6,8 +6,8 @@ saved ``PipelineModel`` loads in any Spark application, batch or streaming.
 Room encoding.  Rooms are numbered by falling row count in the training rows (ties by
 name), and k training rooms become a one-hot vector of k - 1 entries: the room
 numbered k - 1 is all zeros, and so is any room never seen in training, which scores
-instead of failing.  The indexer keeps unseen rooms in an extra index k, the encoder
-drops the last of its k + 1 categories, and a slicer keeps the first k - 1 entries.
+instead of failing.  The indexer keeps unseen rooms in an extra index k, which is lowered
+to k - 1, and the encoder drops that last category; a row costs the same for any k.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler, VectorSlicer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from sensorflow.schemas import LABEL, MEASUREMENTS
 ROOM_INDEX = "room_index"
 ROOM_VEC = "room_vec"
 FEATURES = "features"
-_ROOM_ALL = "__room_onehot"
+_ROOM_KNOWN = "__room_known"
 
 
 def usable(df: DataFrame, numeric: Sequence[str] = MEASUREMENTS) -> Column:
@@ -52,12 +52,10 @@ def fit_room_indexer(train: DataFrame, room: str = "room", on_invalid: str = "ke
 def room_encoder(indexer: StringIndexerModel) -> list:
     """Stages turning ``room_index`` into the k - 1 wide ``room_vec`` (k = training rooms)."""
     k = len(indexer.labels)
-    onehot = OneHotEncoder(
-        inputCols=[ROOM_INDEX], outputCols=[_ROOM_ALL], dropLast=True, handleInvalid="error"
-    )
     if k <= 1:
-        return [onehot]
-    return [onehot, VectorSlicer(inputCol=_ROOM_ALL, outputCol=ROOM_VEC, indices=list(range(k - 1)))]
+        return []
+    known = SQLTransformer(statement=f"SELECT *, least({ROOM_INDEX}, {k - 1}D) AS {_ROOM_KNOWN} FROM __THIS__")
+    return [known, OneHotEncoder(inputCols=[_ROOM_KNOWN], outputCols=[ROOM_VEC], dropLast=True, handleInvalid="error")]
 
 
 def feature_stages(indexer: StringIndexerModel, numeric: Sequence[str] = MEASUREMENTS,

@@ -50,8 +50,8 @@ def time_range(df: DataFrame, time: str = "time", by: str | None = None) -> Data
 
 
 def distinct_count(column: str) -> Column:
-    """Exact number of distinct values, NULL counting as one value."""
-    return (F.count_distinct(F.col(column)) + F.max(F.col(column).isNull().cast("int"))).cast("long")
+    """Exact number of distinct values, NULL counting as one value; 0 without rows."""
+    return (F.count_distinct(F.col(column)) + F.coalesce(F.max(F.col(column).isNull().cast("int")), F.lit(0))).cast("long")
 
 
 def summarize(df: DataFrame, columns: Sequence[str], skip_nan: bool = False) -> DataFrame:

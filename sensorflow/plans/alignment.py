@@ -7,26 +7,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.operators.profile import preview
+from sensorflow.operators.labels import with_label
+from sensorflow.operators.profile import preview, row_count
 from sensorflow.plans import stages
 from sensorflow.schemas import ALIGNED_COLUMNS, ALIGNED_SENSORS, LABELLED_COLUMNS
-from sensorflow.session import job_path
+from sensorflow.session import written
 
 
 def align_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the aligned table: one wide row per room and instant with all five sensors.
 
-    The table is (re)written from the raw lines, overwriting, and the later jobs of
-    this application read it instead of aligning again.
+    The table is written anew from the raw lines, and the later jobs of this application
+    read it instead of aligning again.
     """
     return stages.aligned_table(spark, tables_dir, refresh=True).select(*ALIGNED_COLUMNS)
 
 
 def label_aligned_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the labelled table: motion becomes the 0/1 occupancy label and is dropped."""
-    path = job_path(spark, "labelled")
-    stages.labelled_table(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*LABELLED_COLUMNS)
+    return written(stages.labelled_table(spark, tables_dir), "labelled").select(*LABELLED_COLUMNS)
 
 
 def duplicate_reading_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,24 +80,21 @@ def alignment_yield_by_room(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_counts_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows at each stage, from raw lines to labelled rows, from one pass over the lines.
+    """Rows at each stage, from raw lines to labelled rows, to show where rows are lost.
 
-    Every stage keeps or drops whole readings, so all counts follow from readings per
-    (room, time) and sensor: raw and long lines are the total, a slice is a sensor's
-    readings, and aligned (= labelled) rows are the per-key product of the five counts.
+    Each stage is counted from its own table, never inferred from an earlier one.
     """
-    keyed = _key_sensor_counts(spark, tables_dir)
-    sums = [F.sum("n_all").alias("raw")]
-    sums += [F.sum(f"n_{s}").alias(f"slice_{s}") for s, _ in ALIGNED_SENSORS]
-    sums += [F.sum(_aligned_rows(keyed)).alias("aligned")]
-    totals = keyed.agg(*sums)
-    order = ["raw", "long"] + [f"slice_{s}" for s, _ in ALIGNED_SENSORS] + ["aligned", "labelled"]
-    source = {"long": "raw", "labelled": "aligned"}
-    structs = [
-        F.struct(F.lit(name).alias("stage"), F.coalesce(F.col(source.get(name, name)), F.lit(0)).cast("long").alias("n_rows"))
-        for name in order
+    long = stages.long_readings(spark, tables_dir)
+    slices = [F.count_if(F.col("sensor") == F.lit(s)).alias(f"slice_{s}") for s, _ in ALIGNED_SENSORS]
+    aligned = stages.aligned_table(spark, tables_dir)
+    counts = [
+        row_count(stages.raw_lines(spark, tables_dir), "raw"),
+        long.agg(F.count(F.lit(1)).alias("long"), *slices),
+        row_count(aligned, "aligned"),
+        row_count(with_label(aligned), "labelled"),
     ]
-    return totals.select(F.inline(F.array(*structs)))
+    rows = [c.select(F.inline(F.array(*[F.struct(F.lit(n).alias("stage"), F.col(n).alias("n_rows")) for n in c.columns]))) for c in counts]
+    return reduce(DataFrame.unionByName, rows)
 
 
 def preview_aligned_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

@@ -8,17 +8,11 @@ from pyspark.sql import functions as F
 from sensorflow.functions.paths import room_from_path, sensor_from_path
 from sensorflow.operators.readings import sensor_slice as slice_of, validate_readings
 from sensorflow.plans import stages
-from sensorflow.schemas import LONG_COLUMNS, LONG_SCHEMA
-from sensorflow.session import job_path
+from sensorflow.schemas import LONG_COLUMNS
+from sensorflow.session import new_path, written
 from sensorflow.sources.sensor_files import read_sensor_tree, write_sensor_tree
 
 
-def write_long_table(long: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with long readings and return the written table."""
-    long.select(*LONG_COLUMNS).write.mode("overwrite").parquet(path)
-    return long.sparkSession.read.schema(LONG_SCHEMA).parquet(path)
-
-
 def ingest_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines to long readings ``(time, value, room, sensor)``, written as a table.
 
@@ -26,7 +20,7 @@ def ingest_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     epoch is read as UTC seconds.  The lines are those of the declared two-column file
     schema (see :func:`sensorflow.sources.read_sensor_files` for reading the files).
     """
-    return write_long_table(stages.long_readings(spark, tables_dir), job_path(spark, "long_readings"))
+    return written(stages.long_readings(spark, tables_dir).select(*LONG_COLUMNS), "long_readings")
 
 
 def sensor_file_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,16 +46,16 @@ def validate_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     holds the rejected rows with their reason.
     """
     validated = validate_readings(stages.long_readings(spark, tables_dir))
-    path = job_path(spark, "validated_readings")
+    path = new_path(spark, "validated_readings")
     status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
-    validated.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    validated.withColumn("status", status).write.partitionBy("status").parquet(path)
     return spark.read.parquet(path).select(*LONG_COLUMNS, "reason")
 
 
 def csv_tree_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write long readings as a headerless CSV tree by room and sensor, then read it back."""
     long = stages.long_readings(spark, tables_dir).where(F.col("time").isNotNull())
-    path = job_path(spark, "csv_tree")
+    path = new_path(spark, "csv_tree")
     write_sensor_tree(long, path)
     return read_sensor_tree(spark, path)
 

@@ -9,8 +9,9 @@ from sensorflow.ml import model as occupancy
 from sensorflow.operators import messages as msg
 from sensorflow.operators import splits
 from sensorflow.plans import stages
+from sensorflow.plans.splits import split_table
 from sensorflow.schemas import INPUT_TOPIC, LABELLED_COLUMNS, LABELLED_SCHEMA, MESSAGE_FIELDS
-from sensorflow.session import job_path
+from sensorflow.session import job_path, new_path, written
 from sensorflow.sources.csv_export import export_csv, read_exported_csv
 from sensorflow.sources.topics import write_topic
 
@@ -27,9 +28,14 @@ def parse_input_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.parse_messages(stages.messages(spark, tables_dir), _KEEP).select(*_KEEP, *MESSAGE_FIELDS)
 
 
+def rejected_records(records: DataFrame) -> DataFrame:
+    """Partition and offset of the records that cannot be scored, with the first reason that applies."""
+    return msg.rejects(msg.parse_messages(records, _KEEP), _KEEP)
+
+
 def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that cannot be scored, with the first reason that applies."""
-    return msg.rejects(msg.parse_messages(stages.messages(spark, tables_dir), _KEEP), _KEEP)
+    """Write the messages that cannot be scored to a table of their own, with the first reason that applies."""
+    return written(rejected_records(stages.messages(spark, tables_dir)), "rejected_messages")
 
 
 def dedupe_input_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,9 +75,7 @@ def partition_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_holdout_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the keyed split's test rows, turn each into one message without the label,
     and append the messages to the input topic (Parquet records offline)."""
-    from sensorflow.plans.model import split_table
-
-    export_path = job_path(spark, "publish", "holdout_csv")
+    export_path = new_path(spark, "publish", "holdout_csv")
     test = splits.side(split_table(spark, tables_dir, "keyed"), splits.TEST).select(*LABELLED_COLUMNS)
     export_csv(test, export_path)
     exported = read_exported_csv(spark, export_path, LABELLED_SCHEMA)
@@ -87,8 +91,6 @@ def unseen_stream_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
     Messages are counted per room before the comparison, so the anti-join sees one
     row per room on each side.
     """
-    from sensorflow.plans.model import split_table
-
     parsed = msg.parse_messages(stages.messages(spark, tables_dir), ())
     per_room = parsed.where(F.col("room").isNotNull()).groupBy("room").agg(F.count(F.lit(1)).alias("n_messages"))
     trained = splits.side(split_table(spark, tables_dir, "keyed"), splits.TRAIN).select("room").distinct()

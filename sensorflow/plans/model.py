@@ -18,59 +18,43 @@ from sensorflow.operators.columns import cached, mask_columns
 from sensorflow.operators.ranking import exact_auc
 from sensorflow.plans import splits as split_jobs
 from sensorflow.plans import stages
+from sensorflow.plans.splits import split_path, split_table
 from sensorflow.schemas import LABELLED_COLUMNS
-from sensorflow.session import job_path
+from sensorflow.session import new_path
 from sensorflow.sources.csv_export import export_csv
 
 SEED = split_jobs.SEED
 
-# Models fitted in this process: (application, tables folder, split kind) -> saved path,
-# and the fitted objects themselves.
-_MODELS: dict[tuple[str, str, str], str] = {}
-_FITTED: dict[tuple[str, str, str], PipelineModel] = {}
-
-
-def split_table(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    """The labelled table with its ``split`` column, written once per application."""
-    builders = {
-        "random": lambda: split_jobs.random_split(spark, tables_dir),
-        "chronological": lambda: split_jobs.chronological_split(spark, tables_dir),
-        "keyed": lambda: split_jobs.keyed_split(spark, tables_dir),
-    }
-    return stages.materialized(spark, tables_dir, f"{kind}_split", builders[kind])
+# Models fitted in this process: (application, tables folder, split kind) -> path of the
+# split it was fitted on, path of the saved model, and the fitted model.
+_MODELS: dict[tuple[str, str, str], tuple[str, str, PipelineModel]] = {}
 
 
 def _fit_and_save(spark: SparkSession, tables_dir: str, kind: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    split = split_table(spark, tables_dir, kind)
+    source = split_path(spark, tables_dir, kind)
+    split = spark.read.parquet(source)
     train = splits.side(split, splits.TRAIN).where(F.col("label").isNotNull())
     test = splits.side(split, splits.TEST).where(F.col("label").isNotNull())
     # Boosting passes over the training rows many times: keep them in memory meanwhile.
     with cached(train):
         fitted = occupancy.train(train, seed=SEED)
-    path = job_path(spark, "models", f"occupancy_{kind}", _digest(tables_dir))
+    path = new_path(spark, "models", f"occupancy_{kind}")
     occupancy.save(fitted, path)
-    _MODELS[_key(spark, tables_dir, kind)] = path
-    _FITTED[_key(spark, tables_dir, kind)] = fitted
+    _MODELS[spark.sparkContext.applicationId, tables_dir.rstrip("/"), kind] = (source, path, fitted)
     return fitted, train, test
 
 
-def _key(spark: SparkSession, tables_dir: str, kind: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, tables_dir.rstrip("/"), kind)
-
-
-def _digest(tables_dir: str) -> str:
-    import hashlib
-
-    return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+def _fitted(spark: SparkSession, tables_dir: str, kind: str) -> tuple[str, PipelineModel]:
+    """Path and model of the ``kind`` split of these tables, fitted anew when the split is another."""
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), kind)
+    if key not in _MODELS or _MODELS[key][0] != split_path(spark, tables_dir, kind):
+        _fit_and_save(spark, tables_dir, kind)
+    return _MODELS[key][1:]
 
 
 def saved_model(spark: SparkSession, tables_dir: str, kind: str = "random") -> str:
     """Path of the model trained on ``kind`` split of these tables, training it if needed."""
-    path = _MODELS.get(_key(spark, tables_dir, kind))
-    if path is None:
-        _fit_and_save(spark, tables_dir, kind)
-        path = _MODELS[_key(spark, tables_dir, kind)]
-    return path
+    return _fitted(spark, tables_dir, kind)[0]
 
 
 def _evaluate(fitted: PipelineModel, train: DataFrame, test: DataFrame) -> DataFrame:
@@ -89,7 +73,7 @@ def _evaluate(fitted: PipelineModel, train: DataFrame, test: DataFrame) -> DataF
 def train_occupancy_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on a seeded 80/20 random split, save the model, export the holdout, report AUC."""
     fitted, train, test = _fit_and_save(spark, tables_dir, "random")
-    export_csv(test.select(*LABELLED_COLUMNS), job_path(spark, "holdout_csv_random"))
+    export_csv(test.select(*LABELLED_COLUMNS), new_path(spark, "holdout_csv_random"))
     return _evaluate(fitted, train, test)
 
 
@@ -144,9 +128,8 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both models score the same rows in one pass (the second scores the output of the
     first), so every row pairs its saved and loaded predictions without a join.
     """
-    saved_model(spark, tables_dir, "keyed")
-    original = _FITTED[_key(spark, tables_dir, "keyed")]
-    path = job_path(spark, "models", "roundtrip", _digest(tables_dir))
+    _, original = _fitted(spark, tables_dir, "keyed")
+    path = new_path(spark, "models", "roundtrip")
     occupancy.save(original, path)
     reloaded = occupancy.load(path)
     test = _keyed_test(spark, tables_dir)

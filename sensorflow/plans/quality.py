@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from sensorflow.plans import stages
 from sensorflow.schemas import ALIGNED_SENSORS
 
-# A registry of sensor kinds larger than this is not a registry; refuse to inline it.
-MAX_SENSOR_KINDS = 1000
-
 
 def file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor file: lines, unreadable times, blank and NaN readings, repeats, conflicts.
@@ -42,15 +39,12 @@ def file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def sensor_periods(spark: SparkSession, tables_dir: str) -> dict[str, int]:
-    """Sampling period of each registered sensor kind; the registry is a handful of rows."""
-    rows = stages.sensor_kinds(spark, tables_dir).select("sensor", "period_s").limit(MAX_SENSOR_KINDS + 1).collect()
-    if len(rows) > MAX_SENSOR_KINDS:
-        raise ValueError("sensor_kinds is too large to be a registry of sensor kinds")
-    return {r["sensor"]: int(r["period_s"]) for r in rows}
+def sensor_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``sensor, period_s``: the sampling period of each registered sensor kind, the longest if it has several."""
+    return stages.sensor_kinds(spark, tables_dir).groupBy("sensor").agg(F.max("period_s").cast("long").alias("period_s"))
 
 
-def gaps(series: DataFrame, periods: dict[str, int], factor: int = 3) -> DataFrame:
+def gaps(series: DataFrame, periods: DataFrame, factor: int = 3) -> DataFrame:
     """Gaps longer than ``factor`` sampling periods in each (room, sensor) series.
 
     Consecutive distinct times are paired inside each (room, sensor, UTC day), and the
@@ -58,13 +52,11 @@ def gaps(series: DataFrame, periods: dict[str, int], factor: int = 3) -> DataFra
     window partition is therefore at most one day of one series (86,400 distinct
     seconds), however long a series is or however many rows one room holds.  The
     day's first and last times come from the same windowed pass, so the readings
-    are scanned once; the second window runs over one row per day.
+    are scanned once; the second window runs over one row per day.  Sensors that
+    ``periods`` (``sensor, period_s``) lacks have no gaps.
     """
-    period = F.lit(None).cast("long")
-    for name, secs in periods.items():
-        period = F.when(F.col("sensor") == F.lit(name), F.lit(secs)).otherwise(period)
     times = (
-        series.where(F.col("time").isNotNull() & F.col("sensor").isin(list(periods)))
+        series.where(F.col("time").isNotNull())
         .select("room", "sensor", "time")
         .distinct()
         .withColumn("day", F.to_date("time"))
@@ -87,7 +79,8 @@ def gaps(series: DataFrame, periods: dict[str, int], factor: int = 3) -> DataFra
     )
     pairs = within.unionByName(across).where(F.col("gap_start").isNotNull())
     pairs = pairs.withColumn("gap_s", F.unix_seconds("gap_end") - F.unix_seconds("gap_start"))
-    return pairs.where(F.col("gap_s") > F.lit(factor) * period).select("room", "sensor", "gap_start", "gap_end", "gap_s")
+    long_ones = pairs.join(periods, "sensor").where(F.col("gap_s") > F.lit(factor) * F.col("period_s"))
+    return long_ones.select("room", "sensor", "gap_start", "gap_end", "gap_s")
 
 
 def sensor_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,26 +105,24 @@ def sensor_coverage_by_room(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def phase_offsets(long: DataFrame, periods: dict[str, int], reference: str = "pir", window_s: int = 600) -> DataFrame:
+def phase_offsets(long: DataFrame, periods: DataFrame, reference: str = "pir", window_s: int = 600) -> DataFrame:
     """Per room, sensor and window: each sensor's dominant sampling phase and its shift
     from the reference sensor's phase.
 
     A reading's phase is its epoch second modulo the sensor's period.  Two series can
     share an instant only when their phases agree modulo the shorter period, so a
     non-zero ``shift_s`` (0 to period - 1) names a clock that is off by that many
-    seconds in that window.  All levels are aggregations over grouped counts.
+    seconds in that window.  All levels are aggregations over grouped counts.  Sensors
+    that ``periods`` (``sensor, period_s``) lacks are left out.
     """
-    period = F.lit(None).cast("long")
-    for name, secs in periods.items():
-        period = F.when(F.col("sensor") == F.lit(name), F.lit(secs)).otherwise(period)
     epoch = F.unix_seconds("time")
-    rows = long.where(F.col("time").isNotNull() & F.col("room").isNotNull() & F.col("sensor").isin(list(periods)))
+    rows = long.where(F.col("time").isNotNull() & F.col("room").isNotNull()).join(periods, "sensor")
     rows = rows.select(
         "room",
         "sensor",
         F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(window_s))).alias("window_start"),
-        F.pmod(epoch, period).alias("phase"),
-        period.alias("period_s"),
+        F.pmod(epoch, "period_s").alias("phase"),
+        "period_s",
     )
     per_phase = rows.groupBy("room", "sensor", "window_start", "period_s", "phase").agg(F.count(F.lit(1)).alias("n"))
     dominant = per_phase.groupBy("room", "sensor", "window_start", "period_s").agg(
@@ -159,5 +150,5 @@ def sensor_phase_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per room, sensor and ten-minute window, how many seconds the sensor's sampling
     phase is shifted from the motion sensor's: the clocks that keep instants from
     aligning."""
-    periods = {k: v for k, v in sensor_periods(spark, tables_dir).items() if k in dict(ALIGNED_SENSORS)}
+    periods = sensor_periods(spark, tables_dir).where(F.col("sensor").isin([s for s, _ in ALIGNED_SENSORS]))
     return phase_offsets(stages.long_readings(spark, tables_dir), periods)

@@ -8,7 +8,7 @@ from sensorflow.operators import splits
 from sensorflow.operators.ranking import with_time_rank
 from sensorflow.plans import stages
 from sensorflow.schemas import LABELLED_COLUMNS, LABELLED_SCHEMA
-from sensorflow.session import job_path
+from sensorflow.session import new_path
 from sensorflow.sources.csv_export import export_csv, read_exported_csv
 
 SEED = 142
@@ -35,13 +35,20 @@ def keyed_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return splits.keyed_split(stages.labelled_table(spark, tables_dir), SEED, int(TRAIN_FRACTION * 100))
 
 
-def keyed_split_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyed split written once per application, for the jobs that use both sides."""
-    return stages.materialized(spark, tables_dir, "keyed_split", lambda: keyed_split(spark, tables_dir))
+def split_path(spark: SparkSession, tables_dir: str, kind: str) -> str:
+    """Path of the labelled table with its ``split`` column, written once for each aligned table."""
+    split = {"random": random_split, "chronological": chronological_split, "keyed": keyed_split}[kind]
+    source = stages.aligned_path(spark, tables_dir)
+    return stages.stage_path(spark, tables_dir, f"{kind}_split", lambda: split(spark, tables_dir), source)
+
+
+def split_table(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    """The written split (see :func:`split_path`), for the jobs that use both sides."""
+    return spark.read.parquet(split_path(spark, tables_dir, kind))
 
 
 def export_holdout_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the keyed split's test rows as headed CSV and read the export back."""
-    path = job_path(spark, "holdout_csv")
-    export_csv(splits.side(keyed_split_table(spark, tables_dir), splits.TEST).select(*LABELLED_COLUMNS), path)
+    path = new_path(spark, "holdout_csv")
+    export_csv(splits.side(split_table(spark, tables_dir, "keyed"), splits.TEST).select(*LABELLED_COLUMNS), path)
     return read_exported_csv(spark, path, LABELLED_SCHEMA)

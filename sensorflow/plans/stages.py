@@ -7,13 +7,15 @@ pushes filters through every stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.operators.align import align_sensors
 from sensorflow.operators.labels import with_label
 from sensorflow.operators.readings import to_long_readings
-from sensorflow.session import use_utc
-from sensorflow.sources.tables import read_table
+from sensorflow.session import new_path, use_utc
+from sensorflow.sources.tables import read_table, table_version
 
 RAW_TABLE = "sensor_readings"
 MESSAGES_TABLE = "input_messages"
@@ -52,35 +54,38 @@ def sensor_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, KINDS_TABLE)
 
 
-# Stage tables written by this process, keyed by (application, tables folder, stage).
-_WRITTEN: dict[tuple[str, str, str], str] = {}
+# Stage tables written by this process: (application, tables folder, stage) -> what the
+# stage was made from, and its path.
+_WRITTEN: dict[tuple[str, str, str], tuple[str, str]] = {}
 
 
-def materialized(spark: SparkSession, tables_dir: str, name: str, build, refresh: bool = False) -> DataFrame:
-    """A stage written once per application and read back by every later job.
+def stage_path(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], DataFrame], source: str, refresh: bool = False) -> str:
+    """Path of a stage that is written once for each ``source`` and read by every later job.
 
     Writing cuts the lineage (the alignment is not recomputed for each consumer) and
-    the written table survives the loss of any executor.  ``build`` makes the stage's
-    DataFrame; it runs the first time, or again with ``refresh``.
+    the written table survives the loss of any executor.  ``source`` names what the stage
+    is made from: the version of a table, or the path of an earlier stage.  When it is
+    another than last time, or with ``refresh``, ``build`` makes the stage anew, in a new
+    folder, so that results which read the old one stay whole.
     """
-    import hashlib
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), name)
+    made_from, path = _WRITTEN.get(key, (None, ""))
+    if made_from != source or refresh:
+        path = new_path(spark, "stages", name)
+        build().write.parquet(path)
+        _WRITTEN[key] = (source, path)
+    return path
 
-    from sensorflow.session import job_path
 
-    app = spark.sparkContext.applicationId
-    key = (app, tables_dir.rstrip("/"), name)
-    path = _WRITTEN.get(key)
-    if path is None or refresh:
-        digest = hashlib.sha1(key[1].encode("utf-8")).hexdigest()[:12]
-        path = job_path(spark, "stages", digest, name)
-        build().write.mode("overwrite").parquet(path)
-        _WRITTEN[key] = path
-    return spark.read.parquet(path)
+def aligned_path(spark: SparkSession, tables_dir: str, refresh: bool = False) -> str:
+    """Path of the aligned table, written anew when the raw lines' files have changed."""
+    source = table_version(spark, tables_dir, RAW_TABLE)
+    return stage_path(spark, tables_dir, "aligned", lambda: aligned(spark, tables_dir), source, refresh)
 
 
 def aligned_table(spark: SparkSession, tables_dir: str, refresh: bool = False) -> DataFrame:
-    """The aligned table, written once per application (again with ``refresh``)."""
-    return materialized(spark, tables_dir, "aligned", lambda: aligned(spark, tables_dir), refresh)
+    """The written aligned table (see :func:`aligned_path`)."""
+    return spark.read.parquet(aligned_path(spark, tables_dir, refresh))
 
 
 def labelled_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,11 +52,16 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "sensorflow", app] + clean)
 
 
+def new_path(spark: SparkSession, *parts: str) -> str:
+    """A folder for one run of a job: no later run writes to it, so its tables stay readable."""
+    return job_path(spark, *parts, uuid.uuid4().hex)
+
+
 def written(df: DataFrame, *name: str) -> DataFrame:
     """``df`` written once to a new folder under the shared one and read back.
 
     All that is built on the result reads the same rows, and none of it runs ``df`` again.
     """
-    path = job_path(df.sparkSession, *name, uuid.uuid4().hex)
+    path = new_path(df.sparkSession, *name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

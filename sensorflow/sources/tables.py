@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -12,3 +13,14 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes its columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def table_version(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A text that changes when any of the table's files is added, removed or rewritten.
+
+    Only the files' names, lengths and times are read, not what they hold.
+    """
+    files = spark.read.format("binaryFile").load(table_path(tables_dir, name))
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, marks = files.agg(F.count(F.lit(1)), F.sum(mark)).first()
+    return f"{count}:{marks}"

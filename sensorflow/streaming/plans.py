@@ -12,6 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.session import job_path, use_utc
+from sensorflow.sources.tables import table_path
 from sensorflow.streaming import jobs
 
 
@@ -28,7 +29,7 @@ def route_stream_by_threshold(spark: SparkSession, tables_dir: str) -> DataFrame
     sink committed."""
     use_utc(spark)
     sink, checkpoint = stream_dirs(spark, "route_by_threshold", tables_dir)
-    # A file stream reads folders: take the tables folder and keep only this table's file.
-    records = jobs.record_stream(spark, path=tables_dir, pathGlobFilter="input_messages.parquet")
+    # A file stream takes a plain path for a folder, but a pattern may match a table's one file as well.
+    records = jobs.record_stream(spark, path=table_path(tables_dir, "{input_messages}"))
     jobs.write_routes(jobs.threshold_routes(records), checkpoint, sink=sink)
     return jobs.read_topic_sink(spark, sink)

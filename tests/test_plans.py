@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from sensorflow.plans import alignment, ingest, messages, profiling, quality, registry, splits
+from sensorflow.plans import alignment, ingest, messages, profiling, quality, registry, splits, stages
 from tests.conftest import tables
 
+
+def rejected_records(spark, tables_dir):
+    return messages.rejected_records(stages.messages(spark, tables_dir))
+
+
 JOBS = [
     ingest.sensor_file_identity, ingest.sensor_slice, alignment.duplicate_reading_keys,
     alignment.alignment_yield_by_room, alignment.row_counts_by_stage, alignment.preview_aligned_rows,
@@ -16,7 +21,7 @@ JOBS = [
     profiling.room_occupancy_sessions, quality.file_quality_report, quality.sensor_gap_report,
     quality.sensor_coverage_by_room, quality.sensor_phase_offsets, registry.floor_occupancy,
     registry.occupancy_by_room_type, registry.room_registry_mismatch, splits.time_percent_rank,
-    splits.chronological_split, splits.keyed_split, messages.parse_input_messages, messages.message_rejects,
+    splits.chronological_split, splits.keyed_split, messages.parse_input_messages, messages.message_rejects, rejected_records,
     messages.dedupe_input_messages, messages.late_message_report, messages.partition_offset_ranges,
 ]
 
@@ -39,7 +44,7 @@ def test_no_python_in_plan(spark, job):
         (profiling.readings_per_sensor, ["file_path"], ["reading", "epoch"]),
         (ingest.sensor_file_identity, ["file_path"], ["reading", "epoch"]),
         (messages.dedupe_input_messages, ["value", "timestamp"], ["key", "topic", "timestampType"]),
-        (messages.message_rejects, ["value", "offset"], ["key", "timestamp", "timestampType"]),
+        (rejected_records, ["value", "offset"], ["key", "timestamp", "timestampType"]),
     ],
     ids=lambda x: getattr(x, "__name__", None),
 )
