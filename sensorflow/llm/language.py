@@ -28,7 +28,7 @@ PLACES = 1 << 15
 EXAMPLES, LANDMARKS = 600, 60
 RIDGE = 1e-3
 UNKNOWN = "und"
-_TOGETHER = 256
+_TOGETHER = 64
 
 # Letters and bytes of longer characters stay, all else is a space.
 _LETTERS = np.full(256, 32, np.uint8)
