@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 
 from sensorflow.llm.text import text_slices
 
+#: Rows that Spark sends to Python at once unless the session sets a number; texts can be long.
+ROWS_AT_ONCE = 1_000
+_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def column(name: str) -> Column:
     """A column by its exact name, dots and all."""
@@ -27,6 +31,9 @@ def map_texts(docs: DataFrame, text: str, keep: list[str], fields: str, make: Ca
     such arrays, if it makes any number of rows of a text.  The texts' values of the column
     ``beside``, if named, are the function's third argument.
     """
+    settings = docs.sparkSession.conf
+    if settings.get(_ROWS_SETTING, None) is None:
+        settings.set(_ROWS_SETTING, str(ROWS_AT_ONCE))
     made = StructType.fromDDL(fields)
     schema = StructType([docs.schema[k] for k in keep] + made.fields)
     source = docs.select(*[column(k).alias(f"k{i}") for i, k in enumerate(keep)], column(text).cast("string").alias("text"), *[column(b).alias("beside") for b in [beside] if b])
