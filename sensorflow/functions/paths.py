@@ -3,6 +3,10 @@
 Raw files are laid out as ``<root>/<room>/<sensor>.csv``: the parent directory names
 the room and the file name, without one trailing ``.csv``, names the sensor.  Both keep
 case, spaces, leading zeros and non-ASCII letters.
+
+Spark writes the same series as ``<root>/room=<room>/sensor=<sensor>/<part file>``.  There
+the folders name them, with some characters percent-encoded, and all part files of a
+folder are one series.
 """
 
 from __future__ import annotations
@@ -10,6 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PARTITIONED = "/room=([^/]*)/sensor=([^/]*)/[^/]*$"
+#: The folder name that Spark gives to NULL.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
@@ -21,16 +29,26 @@ def _parent(path: Column) -> Column:
     return F.when(F.instr(path, "/") > 0, F.substring_index(F.substring_index(path, "/", -2), "/", 1))
 
 
+def _by_layout(path: Column, group: int, raw: Column) -> Column:
+    """What a partitioned folder names, or ``raw`` for a file of the export layout."""
+    named = F.regexp_extract(path, _PARTITIONED, group)
+    value = F.when(named != _NO_NAME, F.try_url_decode(F.replace(named, F.lit("+"), F.lit("%2B"))))
+    # The plain search spares most paths the regular expression.
+    return F.when(path.contains("/sensor=") & path.rlike(_PARTITIONED), value).otherwise(raw)
+
+
 def room_from_path(path: Column | str) -> Column:
-    """The name of the file's parent directory."""
-    return _parent(F.col(path) if isinstance(path, str) else path)
+    """The name of the file's parent directory, or the room of a partitioned folder."""
+    col = F.col(path) if isinstance(path, str) else path
+    return _by_layout(col, 1, _parent(col))
 
 
 def sensor_from_path(path: Column | str) -> Column:
-    """The file name with one trailing ``.csv`` removed; nothing else is removed."""
-    name = _file_name(F.col(path) if isinstance(path, str) else path)
+    """The file name with one trailing ``.csv`` removed, or the sensor of a partitioned folder."""
+    col = F.col(path) if isinstance(path, str) else path
+    name = _file_name(col)
     stem = F.substring(name, F.lit(1), F.length(name) - F.lit(4))
-    return F.when(name.endswith(".csv"), stem).otherwise(name)
+    return _by_layout(col, 2, F.when(name.endswith(".csv"), stem).otherwise(name))
 
 
 def decode_file_uri(uri: Column | str) -> Column:

@@ -7,8 +7,8 @@ pass over the files) and each line keeps the path of its file, taken from the sc
 pushdown.
 
 Long readings are written back as a partitioned tree, ``<root>/room=<room>/sensor=<sensor>/``
-with several part files per series, and read back with room and sensor declared as
-strings so that names such as ``007`` keep their leading zeros.
+with several part files per series, and read back by the same scan: room and sensor come
+from the path in both layouts, so names such as ``007`` keep their leading zeros.
 """
 
 from __future__ import annotations
@@ -18,12 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorflow.functions.paths import decode_file_uri
-from sensorflow.schemas import FILE_SCHEMA, LONG_COLUMNS
-
-_TREE_SCHEMA = T.StructType(
-    list(FILE_SCHEMA.fields)
-    + [T.StructField("room", T.StringType(), True), T.StructField("sensor", T.StringType(), True)]
-)
+from sensorflow.operators.readings import to_long_readings
+from sensorflow.schemas import FILE_SCHEMA
 
 
 def _csv_reader(spark: SparkSession, schema: T.StructType | None, sep: str = ","):
@@ -95,10 +91,4 @@ def write_sensor_tree(long_readings: DataFrame, path: str, regroup: bool = False
 
 def read_sensor_tree(spark: SparkSession, path: str) -> DataFrame:
     """Read a tree written by :func:`write_sensor_tree` back as long readings."""
-    raw = _csv_reader(spark, _TREE_SCHEMA).csv(path)
-    return raw.select(
-        F.timestamp_seconds("epoch").alias("time"),
-        F.col("reading").alias("value"),
-        F.col("room"),
-        F.col("sensor"),
-    ).select(*LONG_COLUMNS)
+    return to_long_readings(read_sensor_files(spark, path, files="*/*/*.csv"))
