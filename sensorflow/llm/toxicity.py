@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,9 @@ _SYMBOLS = 28
 
 _LETTER = (_SYMBOL > 0) & (np.arange(256) < 128)
 _flags = lambda text: np.isin(np.arange(256), list(text.encode()))
-_SIGN, _EDGE, _SEPARATOR = _flags("".join(LOOKALIKES)), _flags("0134578@$"), _flags(SEPARATORS)
+_SIGN, _SEPARATOR = _flags("".join(LOOKALIKES)), _flags(SEPARATORS)
+# Letters, digits and bytes of longer characters: all but punctuation.
+_SOLID = _LETTER | _flags("0123456789") | (np.arange(256) > 127)
 
 
 def character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -66,27 +69,34 @@ def character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
     return -np.log(0.7 * share(three) + 0.2 * share(three.sum(0)) + 0.09 * share(three.sum((0, 1))) + 0.01 / _SYMBOLS)
 
 
-def restore(token: str, cost: list) -> str:
-    """The likeliest words behind a disguised token, by the Viterbi path of its lattice."""
+@cache
+def _options(char: str) -> tuple[str, list[tuple[float, str, int]]]:
+    """The letters that a sign may be, and ``(cost, output, symbol)`` of all that it may stand for."""
+    if char.isalpha():
+        return char, [(0.0, char, ord(char) - 96 if "a" <= char <= "z" else 27)]
+    alike = LOOKALIKES.get(char, "")
+    return alike, [(WORD_END if alike or char in SEPARATORS else 0.0, " ", 0), *((LOOKALIKE, c, ord(c) - 96) for c in alike)]
+
+
+def restore(token: str, cost: list, squeeze: bool = True) -> str:
+    """The likeliest words behind a disguised token, by the Viterbi path of its lattice.
+
+    With ``squeeze``, signs that repeat the letter before them may be left out.
+    """
     paths = {(0, 0): (0.0, None)}
     before = ""
     for char in token.lower() + "\n":
-        letter = char.isalpha()
-        options = [(0.0, char)] if letter else [(WORD_END if char in LOOKALIKES or char in SEPARATORS else 0.0, " ")]
-        options += [(LOOKALIKE, c) for c in LOOKALIKES.get(char, "")]
-        if char == before and letter or char in SEPARATORS or char == " ":
-            options.append((LEFT_OUT, ""))
-        found: dict = {}
+        meant, options = _options(char)
+        between = char in SEPARATORS or char == " "
+        may_go = between or squeeze and before and not set(meant).isdisjoint(before)
+        found = {state: (total + LEFT_OUT, path) for state, (total, path) in paths.items()} if may_go else {}
         for (a, b), (total, path) in paths.items():
-            for price, out in options:
-                if not out:
-                    state, value, new = (a, b), total + price, path
-                else:
-                    symbol = 0 if out == " " else ord(out) - 96 if "a" <= out <= "z" else 27
-                    state, value, new = (b, symbol), total + price + cost[a][b][symbol], (path, out)
+            row = cost[a][b]
+            for price, out, symbol in options:
+                state, value = (b, symbol), total + price + row[symbol]
                 if state not in found or value < found[state][0]:
-                    found[state] = (value, new)
-        paths, before = found, char
+                    found[state] = (value, (path, out))
+        paths, before = found, before if between else meant
     path, letters = min(paths.values(), key=lambda p: p[0])[1], []
     while path:
         path, out = path
@@ -94,36 +104,49 @@ def restore(token: str, cost: list) -> str:
     return "".join(reversed(letters)).strip()
 
 
+def readings(token: str, cost: list) -> str:
+    """The words that a token may stand for, one after another.
+
+    Repeated signs may be meant (``a$$``) or not (``idi11ot``), and an exclamation mark at
+    the end may be a letter or none.
+    """
+    signs = any(c in LOOKALIKES for c in token)
+    forms = dict.fromkeys([token, token.rstrip("!")])
+    return " ".join(dict.fromkeys(restore(t, cost, squeeze) for t in forms for squeeze in ([True, False] if signs else [True])))
+
+
 def disguised(data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, bytes]]:
     """``(text number, token)`` of words with look-alikes, separators or repetition, and of spaced-out words."""
     starts, ends, firsts = find_words(data, bounds)
     if not len(starts):
         return []
-    low = np.concatenate([LOWER[data], np.full(3, 32, np.uint8)])
-    back = lambda mask, n: np.concatenate([np.zeros(n, bool), mask[:-n]])
-    ahead = lambda mask, n: np.concatenate([mask[n:], np.zeros(n, bool)])
+    low = LOWER[data]
     letter, sign, between = _LETTER[low], _SIGN[low], _SEPARATOR[low]
-    first, last = np.zeros(len(low), bool), np.zeros(len(low), bool)
-    first[starts], last[ends - 1] = True, True
-    same = np.zeros(len(low), bool)
-    same[1:] = low[1:] == low[:-1]
-    odd = sign & back(letter, 1) & (ahead(letter, 1) | ahead(sign, 1) & ahead(letter, 2))
-    odd |= _EDGE[low] & (first & ahead(letter, 1) | last & back(letter, 1))
-    odd |= letter & back(between, 1) & ahead(between, 1) | letter & same & back(same, 1)
-    words = np.unique(np.searchsorted(starts, np.flatnonzero(odd), side="right") - 1)
+    held = lambda mask: np.diff(np.concatenate([[0], np.cumsum(mask)])[np.stack([starts, ends], 1)], axis=1)[:, 0]
+    letters = held(letter)
+    legible = letter | sign
+    twice, parting = np.zeros(len(low), bool), np.zeros(len(low), bool)
+    twice[1:] = letter[1:] & (low[1:] == low[:-1])
+    parting[1:-1] = between[1:-1] & legible[:-2] & legible[2:]
+    twice[starts] = parting[starts] = parting[ends - 1] = False
+    words = np.flatnonzero((held(sign | twice | parting) > 0) & (letters > 0))
     owner = np.searchsorted(firsts, words, side="right") - 1
     raw = data.tobytes()
     found = [(o, raw[a:b]) for o, a, b in zip(owner.tolist(), starts[words].tolist(), ends[words].tolist())]
-    # Three or more words of one letter in a row.
-    single = np.concatenate([[False], (ends - starts == 1) & letter[starts], [False]])
+    # Three or more words of one letter or look-alike in a row, punctuation aside.
+    solid = held(_SOLID[low])
+    single = (ends - starts <= 3) & ((solid == 1) & (held(legible & _SOLID[low]) == 1) | (solid == 0) & (ends - starts == 1) & sign[starts])
+    single = np.concatenate([[False], single, [False]])
     opens = single[1:] & ~single[:-1]
     cut = firsts[firsts < len(starts)]
     opens[cut] |= single[1:][cut]
     begin = np.flatnonzero(opens)
     stop = np.flatnonzero(single[1:-1] & (~single[2:] | opens[1:])) + 1
     for a, b in zip(begin.tolist(), stop.tolist()):
-        if b - a >= 3:
-            found.append((int(np.searchsorted(firsts, a, side="right")) - 1, b" ".join(raw[starts[i] : ends[i]] for i in range(a, b))))
+        owner = int(np.searchsorted(firsts, a, side="right")) - 1
+        for first in (a, a + 1):  # the first may be a word of its own, as in "a 1 d 1 0 t"
+            if b - first >= 3 and letters[first:b].any():
+                found.append((owner, b" ".join(raw[starts[i] : ends[i]] for i in range(first, b))))
     return found
 
 
@@ -160,7 +183,7 @@ class Restorer:
         owners, words = [], []
         for owner, token in disguised(data, bounds):
             if token not in self.known:
-                self.known[token] = restore(token.decode("utf-8"), self.table).encode()
+                self.known[token] = readings(token.decode("utf-8"), self.table).encode()
             owners.append(owner)
             words.append(self.known[token])
         owner, hashes = word_marks(data, bounds)

@@ -185,6 +185,15 @@ def test_disguised_words_are_restored(spark):
     assert [toxicity.restore(t, cost) for t in ("bl0ckh3ad", "b l o c k h e a d", "b.l.o.c.k", "blooock")] == ["blockhead", "blockhead", "block", "block"]
 
 
+def test_every_kind_of_disguise_reaches_the_decoder(spark):
+    words = {"idiot": ["1 d 1 0 t", "you i d 1 o t.", "a 1 d 1 0 t", "id107", "1d10t!", "idiiot", "idi11ot", "id-iot"], "ass": ["a$$"], "loser": ["l0$3r"]}
+    plain = spark.createDataFrame([(i, "you are a loser, an ass and the idiot as I said") for i in range(50)], "doc_id long, text string")
+    restorer = toxicity.Restorer(toxicity.character_model(plain))
+    marks = lambda text: set(restorer.marks(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))[1].tolist())
+    missed = [(word, text) for word, texts in words.items() for text in texts if not marks(word) <= marks(text)]
+    assert missed == []
+
+
 def test_archive_records_refer_to_their_response(spark):
     page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<title>T &amp; t</title><script>var x='</p>'</script><p>One <b>two</b><br>three"
     source = spark.createDataFrame(
