@@ -22,14 +22,22 @@ SHINGLE, PASSAGE = 5, 50
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language that can be told; those without any letter go."""
-    told = identify_languages(docs, "text", docs.columns, train_languages(docs), ("__language", "__sure"))
+    """Documents in a language that can be told; those without any letter go.
+
+    If no document states its language, all that have a letter stay.
+    """
+    model = train_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    told = identify_languages(docs, "text", docs.columns, model, ("__language", "__sure"))
     return told.where(F.col("__language") != UNKNOWN).select(*docs.columns)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that are more likely harmless than toxic."""
+    """Documents that are more likely harmless than toxic; all, if the labels do not tell toxic texts from others."""
     model = train_toxicity(docs, read_table(spark, tables_dir, "labels"))
+    if not len(model.marks):
+        return docs
     return score_toxicity(docs, "text", docs.columns, model, "__toxic").where(F.col("__toxic") < 0.5).select(*docs.columns)
 
 

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sensorflow.llm import bpe, language, near_texts, near_vectors, packing, passages, quality, top_vectors, toxicity, warc
 from sensorflow.llm.components import components
 from sensorflow.llm.vectors import usable_vectors
@@ -194,6 +195,15 @@ def test_every_kind_of_disguise_reaches_the_decoder(spark):
     assert missed == []
 
 
+@pytest.mark.parametrize("labels", [[], [(i, None) for i in range(20)], [(i, 1) for i in range(20)], [(0, 0), (1, 1)]])
+def test_pipeline_keeps_documents_if_nothing_can_be_learned(spark, tmp_path, labels):
+    texts = [" ".join(random.Random(i).choices("lorem ipsum dolor sit amet tempor magna aliqua erat".split(), k=40)) for i in range(20)]
+    rows = [(i, t, None, "s", len(t or "")) for i, t in enumerate([*texts, "12 34", None])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(range(20))
+
+
 def test_archive_records_refer_to_their_response(spark):
     page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<title>T &amp; t</title><script>var x='</p>'</script><p>One <b>two</b><br>three"
     source = spark.createDataFrame(
