@@ -1,7 +1,7 @@
 """Metadata and plain-text records from the responses of a web archive.
 
-Each HTTP response gives two WARC records that refer to it: ``metadata``, with what the
-response says about itself, and ``conversion``, with the text of the page.
+Each HTTP response gives two WARC records that refer to it: ``metadata``, with all
+headers of the response and its record, and ``conversion``, with the text of the page.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +23,7 @@ _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|foo
 _TAG = re.compile(r"</?[a-z!?](?:[^>\"']|\"[^\"]*\"|'[^']*')*>", re.I)
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.I | re.S)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+_CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 def plain_text(page: str) -> str:
@@ -42,10 +45,77 @@ def read_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return lines[0], [(n.strip(), v.strip()) for n, _, v in (line.partition(":") for line in lines[1:] if line)], body
 
 
+def join_chunks(body: bytes) -> bytes:
+    """What a body in chunks carries, as far as it goes; a body that is not in chunks stays as it is."""
+    parts, at = [], 0
+    while at < len(body):
+        size = _CHUNK.match(body, at)
+        if not size:
+            return body
+        at = size.end() + int(size[1], 16)
+        if at == size.end():
+            break
+        parts.append(body[size.end() : at])
+        if not b"\r\n".startswith(body[at : at + 2]):
+            return body
+        at += 2
+    return b"".join(parts)
+
+
+def _inflate(body: bytes, bits: int) -> Iterator[bytes]:
+    stream = zlib.decompressobj(bits)
+    for at in range(0, len(body), 4096):
+        rest = body[at : at + 4096]
+        while rest:
+            yield stream.decompress(rest)
+            rest = stream.unused_data
+            if stream.eof:
+                stream = zlib.decompressobj(bits)
+
+
+def _unpack(body: bytes, codec: str) -> Iterator[bytes]:
+    stream = pa.CompressedInputStream(pa.BufferReader(body), codec)
+    while part := stream.read(1 << 16):
+        yield part
+
+
+#: Ways to undo each coding, tried in order; "deflate" is sent with and without a zlib header.
+_CODINGS = {
+    "chunked": [lambda body: iter([join_chunks(body)])],
+    "gzip": [lambda body: _inflate(body, 31)],
+    "deflate": [lambda body: _inflate(body, 15), lambda body: _inflate(body, -15)],
+    "br": [lambda body: _unpack(body, "brotli")],
+    "zstd": [lambda body: _unpack(body, "zstd")],
+}
+
+
+def decoded(body: bytes, codings: str) -> bytes:
+    """A body with its codings undone, the last one first.
+
+    Damaged bodies give what can be read.  Many archives store bodies decoded under their
+    old headers, so one that is not in the named coding stays as it is.
+    """
+    for coding in reversed(codings.lower().split(",")):
+        for undo in _CODINGS.get(coding.strip().removeprefix("x-"), []) if body else []:
+            parts, whole = [], True
+            try:
+                for part in undo(body):
+                    parts.append(part)
+            except (zlib.error, OSError):
+                whole = False
+            if whole or any(parts):
+                body = b"".join(parts)
+                break
+    return body
+
+
 def derive(headers: dict[str, str], block: bytes) -> list[tuple[str, dict[str, str], str]]:
     """``(type, headers, text)`` of the two records that a response gives."""
     status, fields, body = read_response(block)
     kind = next((v for n, v in fields if n.lower() == "content-type"), "")
+    codings = lambda name: ",".join(v for n, v in fields if n.lower() == name)
+    payload = decoded(body, codings("transfer-encoding"))
+    body = decoded(payload, codings("content-encoding"))
     named = _CHARSET.search(kind) or _CHARSET.search(body[:1024].decode("latin-1"))
     try:
         page = body.decode(named[1] if named else "utf-8", "replace")
@@ -54,8 +124,8 @@ def derive(headers: dict[str, str], block: bytes) -> list[tuple[str, dict[str, s
     is_page = "html" in kind.lower() or not kind
     title = _TITLE.search(page) if is_page else None
     source = headers.get("WARC-Record-ID", "")
-    own = [("http-status", status), *((f"http-header-{n.lower()}", v) for n, v in fields), ("title", " ".join(html.unescape(title[1]).split()) if title else "")]
-    own.append(("source-payload-digest", headers.get("WARC-Payload-Digest") or digest(body)))
+    own = [*((f"warc-header-{n.lower()}", v) for n, v in headers.items()), ("http-status", status), *((f"http-header-{n.lower()}", v) for n, v in fields), ("title", " ".join(html.unescape(title[1]).split()) if title else "")]
+    own.append(("source-payload-digest", headers.get("WARC-Payload-Digest") or digest(payload)))
     text = plain_text(page) if is_page else page if kind.lower().startswith("text/") else ""
     records = []
     for name, content, mime in (("metadata", "".join(f"{n}: {v}\r\n" for n, v in own), "application/warc-fields"), ("conversion", text, "text/plain")):

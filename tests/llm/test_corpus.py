@@ -5,6 +5,7 @@ The insults, the web page and the disguised words are invented for the tests.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -12,6 +13,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -217,6 +219,21 @@ def test_archive_records_refer_to_their_response(spark):
     assert text["headers"]["WARC-Block-Digest"] == warc.digest(text["content"].encode())
 
 
+def test_archive_records_keep_source_headers_and_read_coded_bodies():
+    page = "<p>Grüße</p>".encode() * 900
+    chunks = lambda b: b"".join(b"%x\r\n%s\r\n" % (len(b[i : i + 700]), b[i : i + 700]) for i in range(0, len(b), 700)) + b"0\r\n\r\n"
+    raw = zlib.compressobj(wbits=-15)
+    bodies = [("gzip", "", gzip.compress(page)), ("gzip", "chunked", chunks(gzip.compress(page))), ("", "gzip, chunked", chunks(gzip.compress(page)))]
+    bodies += [("deflate", "", zlib.compress(page)), ("deflate", "", raw.compress(page) + raw.flush()), ("", "chunked", chunks(page)), ("gzip", "chunked", page)]
+    bodies += [(name, "", pa.compress(page, codec, asbytes=True)) for name, codec in (("br", "brotli"), ("zstd", "zstd"))]
+    source = {"WARC-Type": "response", "WARC-Block-Digest": "sha1:B", "WARC-Payload-Digest": "sha1:P", "WARC-IP-Address": "192.0.2.1"}
+    for content, transfer, body in bodies:
+        head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: {content}\r\nTransfer-Encoding: {transfer}\r\n\r\n"
+        metadata, text = (r[2] for r in warc.derive(source, head.encode() + body))
+        assert text == "\n".join(["Grüße"] * 900), (content, transfer)
+        assert all(f"warc-header-{n.lower()}: {v}\r\n" in metadata for n, v in source.items())
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int, quality int")
     rows, groups = near_texts.near_texts(none)
