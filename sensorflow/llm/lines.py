@@ -8,15 +8,15 @@ up from a broadcast list of bounded length; all others meet their list by a shuf
 
 from __future__ import annotations
 
-import string
+import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.llm.apply import column, map_texts
-from sensorflow.llm.text import ragged
+from sensorflow.llm.text import LOWER, SEPARATOR, ragged
 from sensorflow.session import written
 from sensorflow.sources.tables import read_table
 
@@ -27,25 +27,48 @@ DOCUMENTS = 2
 #: Lines with more than one in so many of all repeats are looked up by broadcast: there are fewer than this.
 FREQUENT = 10_000
 
-_BLANKS = " \t\n\x0b\x0c\r"
 ADDED = ("n_lines", "n_dropped")
 
 
-def line_key(line: Column) -> Column:
-    """The normal form of a line, by which lines are the same."""
-    return F.translate(F.btrim(line, F.lit(_BLANKS)), string.ascii_uppercase, string.ascii_lowercase)
+def line_ends(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(starts, ends, firsts)``: the lines' byte ranges; text i has lines ``firsts[i]:firsts[i + 1]``."""
+    breaks = np.flatnonzero(data == 10)
+    starts, ends = np.sort(np.concatenate([bounds[:-1], breaks + 1])), np.sort(np.concatenate([breaks, bounds[1:]]))
+    return starts, ends, np.searchsorted(breaks, bounds) + np.arange(len(bounds))
 
 
-def _exploded(docs: DataFrame, least_chars: int) -> DataFrame:
+def long_lines(data: np.ndarray, bounds: np.ndarray, least_chars: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """``(text, position, digest)`` of the lines whose normal form has enough code points."""
+    starts, ends, firsts = line_ends(data, bounds)
+    solid = np.flatnonzero(~SEPARATOR[data])
+    # The first and last byte of each line that is no white space.
+    first, last = np.searchsorted(solid, starts), np.searchsorted(solid, ends)
+    chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # bytes that begin a code point
+    some = np.flatnonzero(last > first)
+    a, b = solid[first[some]], solid[last[some] - 1] + 1
+    enough = chars[b] - chars[a] >= least_chars
+    some, raw = some[enough], LOWER[data].tobytes()
+    digests = [hashlib.blake2b(raw[x:y], digest_size=16).digest() for x, y in zip(a[enough].tolist(), b[enough].tolist())]
+    owner = np.searchsorted(firsts, some, side="right") - 1
+    return owner, some - firsts[owner], digests
+
+
+def _digests(docs: DataFrame, least_chars: int) -> DataFrame:
     """``id, row, at, line``: position and digest of every line that is long enough."""
-    each = docs.where("id is not null").select("id", "row", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
-    each = each.withColumn("line", line_key(F.col("line"))).where(F.char_length("line") >= least_chars)
-    return each.withColumn("line", F.substring(F.unhex(F.sha2("line", 256)), 1, 16))
+
+    def make():
+        def run(data, bounds):
+            owner, position, digests = long_lines(data, bounds, least_chars)
+            return owner, [position, pa.array(digests, pa.binary())]
+
+        return run
+
+    return map_texts(docs.where("id is not null"), "text", ["id", "row"], "at int, line binary", make)
 
 
 def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, documents: int = DOCUMENTS, frequent: int = FREQUENT) -> DataFrame:
     """``id, row, positions``: which lines of each of ``id, row, text`` an earlier document has, counted from 0."""
-    each = _exploded(docs, least_chars)
+    each = written(_digests(docs, least_chars), "lines")
     holders = each.groupBy("line").agg(F.count_distinct("id").alias("n"), F.min("id").alias("first"))
     shared = written(holders.where(F.col("n") >= documents), "shared-lines")
     total = shared.agg(F.sum("n")).first()[0] or 0
@@ -61,9 +84,7 @@ def _cut() -> object:
     """Texts without the lines at given positions, and how many lines they had and lost."""
 
     def run(data: np.ndarray, bounds: np.ndarray, positions: pa.Array) -> list:
-        breaks = np.flatnonzero(data == 10)
-        starts, ends = np.sort(np.concatenate([bounds[:-1], breaks + 1])), np.sort(np.concatenate([breaks, bounds[1:]]))
-        firsts = np.searchsorted(breaks, bounds) + np.arange(len(bounds))  # text i has lines firsts[i]:firsts[i + 1]
+        starts, ends, firsts = line_ends(data, bounds)
         lists = positions.fill_null([])
         counts = lists.value_lengths().to_numpy(zero_copy_only=False)
         stay = np.ones(len(starts), bool)

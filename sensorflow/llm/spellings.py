@@ -36,9 +36,10 @@ def word_counts(docs: DataFrame, text: str = "text", least_length: int = LEAST_L
     NULL texts have none.  Counting starts before the shuffle, however frequent a word is.
     """
     runs = F.regexp_extract_all(column(text).cast("string"), F.lit(LETTERS), F.lit(0))
-    words = docs.select(F.explode(runs).alias("word")).where(F.char_length("word") >= least_length)
-    words = words.select(F.translate("word", string.ascii_uppercase, string.ascii_lowercase).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_count)
+    words = docs.select(F.explode(runs).alias("run")).where(F.char_length("run") >= least_length)
+    written_so = words.groupBy("run").agg(F.count(F.lit(1)).alias("n"))  # few, so that few need a change of case
+    word = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
+    return written_so.groupBy(word.alias("word")).agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
 def _halves(words: DataFrame) -> DataFrame:
