@@ -28,3 +28,14 @@ def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
         yield df
     finally:
         df.unpersist()
+
+
+def repeat_rows(df: DataFrame, count: str, piece: int = 100_000) -> DataFrame:
+    """Every row as many times as its column ``count`` says, without that column.
+
+    Rows are repeated in pieces, so that a very large count is never one array in memory.
+    """
+    pieces = F.sequence(F.lit(0).cast("long"), F.floor((F.col(count) - 1) / F.lit(piece)))
+    cut = df.where(F.col(count) > 0).withColumn("__piece", F.explode(pieces))
+    here = F.least(F.lit(piece).cast("long"), F.col(count) - F.col("__piece") * F.lit(piece)).cast("int")
+    return cut.withColumn("__copy", F.explode(F.array_repeat(F.lit(True), here))).drop(count, "__piece", "__copy")

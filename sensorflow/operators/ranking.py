@@ -108,3 +108,44 @@ def exact_auc(df: DataFrame, score: str, label: str = "label", buckets: int | No
         .cast("double")
         .alias("auc"),
     )
+
+
+def exact_auc_by(df: DataFrame, by: list[str], score: str, label: str = "label", buckets: int | None = None) -> DataFrame:
+    """:func:`exact_auc` of each group of rows: ``by``, ``n_pos``, ``n_neg`` and ``auc``.
+
+    All groups are ranked in one pass, one after another: what stands before a group is
+    taken off the sums of its rows.  A group without any usable row gives no row.
+    """
+    usable = df.where(F.col(label).isin(0, 1) & F.col(score).isNotNull() & ~F.isnan(score))
+    per_score = usable.groupBy(*by, score).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
+    )
+    keyed = per_score.select(*by, "pos", "neg", F.struct(*by, score).alias("__key"))
+    before = prefix_sums(keyed, "__key", ["neg"], buckets)
+    exact = lambda c: F.col(c).cast("decimal(19,0)")
+    twice = exact("pos") * (2 * exact("neg_before") + exact("neg"))
+    sums = before.groupBy(*by).agg(
+        F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"), F.min("neg_before").alias("__base"), F.sum(twice).alias("__twice")
+    )
+    wins = (F.col("__twice") - 2 * exact("n_pos") * exact("__base")).cast("double") / 2
+    pairs = F.col("n_pos").cast("double") * F.col("n_neg")
+    return sums.select(*by, "n_pos", "n_neg", F.when(pairs > 0, wins / pairs).alias("auc"))
+
+
+def greatest_distance(left: DataFrame, right: DataFrame, by: str, value: str = "value", buckets: int | None = None) -> DataFrame:
+    """How far two distributions lie apart, for each value of ``by``: ``by``, ``n_left``, ``n_right``, ``distance``.
+
+    The distance is the greatest difference, over all numbers x, between the shares of the
+    two sides that are at most x (the Kolmogorov-Smirnov statistic); NULL if a side has no
+    rows.  NULL and NaN values do not count.  Equal values are counted first, and their
+    running sums are taken in ranges, so that no task sorts a whole column.
+    """
+    sides = [df.select(by, value, F.lit(n).alias("left")) for df, n in ((left, 1), (right, 0))]
+    rows = sides[0].unionByName(sides[1]).where(F.col(value).isNotNull() & ~F.isnan(value))
+    counts = rows.groupBy(by, value).agg(F.sum("left").alias("l"), F.sum(1 - F.col("left")).alias("r"))
+    sums = prefix_sums(counts.select(by, "l", "r", F.struct(by, value).alias("__key")), "__key", ["l", "r"], buckets)
+    groups = sums.groupBy(by).agg(*[f(c).alias(n) for f, c, n in (
+        (F.sum, "l", "n_left"), (F.sum, "r", "n_right"), (F.min, "l_before", "__l"), (F.min, "r_before", "__r"))])
+    share = lambda c, n: (F.col(f"{c}_before") - F.col(f"__{c}") + F.col(c)) / F.nullif(F.col(n), F.lit(0))
+    apart = F.abs(share("l", "n_left") - share("r", "n_right"))
+    return sums.join(groups, by).groupBy(by, "n_left", "n_right").agg(F.max(apart).alias("distance"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators.labels import with_label
+from sensorflow.operators.nearby import align_latest
 from sensorflow.operators.profile import preview, row_count
 from sensorflow.plans import stages
 from sensorflow.schemas import ALIGNED_COLUMNS, ALIGNED_SENSORS, LABELLED_COLUMNS
@@ -23,6 +24,19 @@ def align_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stages.aligned_table(spark, tables_dir, refresh=True).select(*ALIGNED_COLUMNS)
 
 
+def align_drifting_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write an aligned table that tolerates clocks which disagree by seconds.
+
+    One row for each motion reading, with the latest reading of every other sensor that is
+    no older than the sensor's sampling period; exact matching loses most such instants.
+    """
+    names = [s for s, _ in ALIGNED_SENSORS]
+    kinds = stages.sensor_kinds(spark, tables_dir).where(F.col("sensor").isin(names)).select("sensor", "period_s")
+    periods = {r["sensor"]: r["period_s"] for r in kinds.collect()}  # the five sensors
+    rows = align_latest(stages.accepted_readings(spark, tables_dir, *names), periods)
+    return written(rows, "aligned_drifting").select(*ALIGNED_COLUMNS)
+
+
 def label_aligned_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the labelled table: motion becomes the 0/1 occupancy label and is dropped."""
     return written(stages.labelled_table(spark, tables_dir), "labelled").select(*LABELLED_COLUMNS)

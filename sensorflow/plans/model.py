@@ -7,6 +7,10 @@ it; a job that trains always fits and saves afresh.
 
 from __future__ import annotations
 
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +19,13 @@ from sensorflow.ml import features
 from sensorflow.ml import model as occupancy
 from sensorflow.operators import splits
 from sensorflow.operators.columns import cached, mask_columns
-from sensorflow.operators.ranking import exact_auc
+from sensorflow.operators.nearby import next_motion
+from sensorflow.operators.ranking import exact_auc, exact_auc_by
 from sensorflow.plans import splits as split_jobs
 from sensorflow.plans import stages
 from sensorflow.plans.splits import split_path, split_table
-from sensorflow.schemas import LABELLED_COLUMNS
-from sensorflow.session import new_path
+from sensorflow.schemas import LABELLED_COLUMNS, MEASUREMENTS, MOTION_SENSOR
+from sensorflow.session import new_path, written
 from sensorflow.sources.csv_export import export_csv
 
 SEED = split_jobs.SEED
@@ -178,3 +183,91 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels numbered by falling frequency, NULL labels skipped."""
     return features.label_index(stages.labelled_table(spark, tables_dir))
+
+
+#: Seconds ahead that a forecast looks.
+AHEAD_S = 600
+
+
+def forecast_rows(spark: SparkSession, tables_dir: str, ahead_s: int = AHEAD_S) -> DataFrame:
+    """Usable labelled rows with ``target``, 1 if the room sees motion within ``ahead_s`` seconds, and ``hour``.
+
+    Rows whose room has no motion reading so long after them are left out, as nobody knows
+    their future.
+    """
+    rows = stages.labelled_table(spark, tables_dir)
+    rows = rows.where(F.col("label").isNotNull() & occupancy.usable(rows))
+    motion = stages.accepted_readings(spark, tables_dir, MOTION_SENSOR)
+    ends = motion.groupBy("room").agg(F.max("time").alias("__end"))
+    known = rows.join(ends, "room").where(F.unix_seconds("__end") - F.unix_seconds("time") >= ahead_s).drop("__end")
+    future = next_motion(known, motion.where("value > 0"), ahead_s).withColumnRenamed("moves", "target")
+    return known.join(future, ["room", "time"]).withColumn("hour", F.hour("time").cast("double"))
+
+
+def forecast_room_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast motion within ten minutes, on later rows than the model has seen, against "nothing changes".
+
+    The latest fifth of the rows tests.  Training stops ten minutes before the first of
+    them, as the targets of later rows come from the time of the test.
+    """
+    rows = written(forecast_rows(spark, tables_dir), "forecast_rows")
+    split = splits.chronological_split(rows, split_jobs.TRAIN_FRACTION)
+    test = splits.side(split, splits.TEST)
+    start = test.agg(F.min(F.unix_seconds("time"))).first()[0]
+    train = splits.side(split, splits.TRAIN)
+    if start is not None:
+        train = train.where(F.unix_seconds("time") < start - AHEAD_S)
+    n_train = train.count()
+    by_label = exact_auc(test, "label", "target").withColumnRenamed("auc", "baseline_auc")
+    scored = F.lit(None).cast("double").alias("auc")
+    if n_train:
+        with cached(train):
+            fitted = occupancy.train(train, (*MEASUREMENTS, "hour"), label="target", seed=SEED)
+        occupancy.save(fitted, new_path(spark, "models", "occupancy_forecast"))
+        scored = F.lit(exact_auc(occupancy.score(fitted, test), "raw_score", "target").first()["auc"]).cast("double").alias("auc")
+    n_test = (F.col("n_pos") + F.col("n_neg")).alias("n_test")
+    return by_label.select(F.lit(n_train).cast("long").alias("n_train"), n_test, F.col("n_pos").alias("n_occupied"), scored, "baseline_auc")
+
+
+#: Tree depths that are compared, the one taken without any result, and folds.
+DEPTHS, DEFAULT_DEPTH, FOLDS = (3, 5, 7), 5, 3
+#: Models fitted at the same time: a fit has many short stages, which leave executors idle.
+AT_ONCE = 3
+
+
+def room_hour_fold(folds: int = FOLDS, seed: int = SEED) -> F.Column:
+    """A fold for each room and UTC hour, so that neighbouring readings are never on both sides."""
+    return splits.key_bucket(seed, [F.col("room"), F.date_format("time", "yyyy-MM-dd HH")], folds).cast("int")
+
+
+def tune_occupancy_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC of the occupancy model by tree depth and fold; the best depth is fitted on all rows and saved.
+
+    A room's hour is in one fold as a whole.  A fold with one label on either side has no AUC.
+    """
+    rows = stages.labelled_table(spark, tables_dir)
+    rows = rows.where(F.col("label").isNotNull() & occupancy.usable(rows)).withColumn("fold", room_hour_fold())
+    rows = written(rows, "tuning_rows")
+    counts = {(r["fold"], r["label"]): r["n"] for r in rows.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    size = lambda fold, inside: [sum(n for (f, x), n in counts.items() if x == label and (f == fold) == inside) for label in (0, 1)]
+    usable = [f for f in range(FOLDS) if all(size(f, True)) and all(size(f, False))]
+
+    def scored(task: tuple[int, int]) -> DataFrame:
+        depth, fold = task
+        fitted = occupancy.train(rows.where(F.col("fold") != fold), seed=SEED, maxDepth=depth)
+        test = occupancy.score(fitted, rows.where(F.col("fold") == fold))
+        return test.select(F.lit(depth).alias("max_depth"), "fold", "label", "raw_score")
+
+    auc = {}
+    with cached(rows):
+        if usable:
+            with ThreadPool(AT_ONCE) as pool:
+                tests = pool.map(inheritable_thread_target(spark)(scored), [(d, f) for d in DEPTHS for f in usable], chunksize=1)
+            found = exact_auc_by(reduce(DataFrame.unionByName, tests), ["max_depth", "fold"], "raw_score").collect()
+            auc = {(r["max_depth"], r["fold"]): r["auc"] for r in found}
+        mean = {d: sum(auc[d, f] for f in usable) / len(usable) for d in DEPTHS} if usable else {}
+        chosen = max(DEPTHS, key=lambda d: (mean[d], -d)) if usable else DEFAULT_DEPTH
+        if counts:
+            occupancy.save(occupancy.train(rows, seed=SEED, maxDepth=chosen), new_path(spark, "models", "occupancy_tuned"))
+    report = [(d, f, sum(size(f, False)), sum(size(f, True)), auc.get((d, f)), d == chosen) for d in DEPTHS for f in range(FOLDS)]
+    return spark.createDataFrame(report, "max_depth int, fold int, n_train long, n_test long, auc double, chosen boolean")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.ml.clusters import with_cluster
 from sensorflow.operators import profile
 from sensorflow.operators.sessions import occupancy_sessions
 from sensorflow.plans import stages
@@ -137,3 +138,15 @@ def room_occupancy_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per room, spans of occupied aligned rows no more than five minutes apart: when
     each session started and ended, how many rows it holds and its mean CO2."""
     return occupancy_sessions(stages.labelled_table(spark, tables_dir), gap_s=300)
+
+
+def cluster_room_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hours of all rooms in four groups of alike CO2, temperature, light and humidity.
+
+    An hour counts if all four sensors have a reading in it; motion is not used.
+    """
+    sensors = [s for s, _ in ALIGNED_SENSORS[1:]]
+    readings = stages.accepted_readings(spark, tables_dir, *sensors).where(F.col("room").isNotNull())
+    means = [F.avg(F.when(F.col("sensor") == F.lit(s), F.col("value"))).alias(n) for s, n in zip(sensors, _MEAN_NAMES)]
+    hours = readings.groupBy("room", F.date_trunc("hour", "time").alias("hour_start")).agg(*means)
+    return with_cluster(hours.dropna(subset=list(_MEAN_NAMES)), _MEAN_NAMES)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorflow.operators.nearby import with_spikes
 from sensorflow.plans import stages
-from sensorflow.schemas import ALIGNED_SENSORS
+from sensorflow.schemas import ALIGNED_SENSORS, LONG_COLUMNS
+from sensorflow.session import new_path
 
 
 def file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,3 +154,17 @@ def sensor_phase_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     aligning."""
     periods = sensor_periods(spark, tables_dir).where(F.col("sensor").isin([s for s, _ in ALIGNED_SENSORS]))
     return phase_offsets(stages.long_readings(spark, tables_dir), periods)
+
+
+def quarantine_reading_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CO2, temperature and humidity readings, with those that jump far away from their neighbours apart.
+
+    One pass writes both tables: ``<path>/status=spike`` is the quarantine and
+    ``status=good`` holds all other readings.  Light and motion jump by nature.
+    """
+    judged = with_spikes(stages.accepted_readings(spark, tables_dir, "co2", "temperature", "humidity"))
+    path = new_path(spark, "reading_spikes")
+    status = F.when(F.col("is_spike"), F.lit("spike")).otherwise(F.lit("good"))
+    judged.withColumn("status", status).write.partitionBy("status").parquet(path)
+    # The declared schema also reads a result without any row, which has no files.
+    return spark.read.schema(judged.schema).parquet(path).select(*LONG_COLUMNS, "median", "is_spike")

@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorflow.operators.align import align_sensors
 from sensorflow.operators.labels import with_label
-from sensorflow.operators.readings import to_long_readings
+from sensorflow.operators.readings import split_validated, to_long_readings, validate_readings
 from sensorflow.session import new_path, use_utc
 from sensorflow.sources.tables import read_table, table_version
 
@@ -33,6 +34,12 @@ def long_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return to_long_readings(raw_lines(spark, tables_dir))
 
 
+def accepted_readings(spark: SparkSession, tables_dir: str, *sensors: str) -> DataFrame:
+    """Long readings with a time and a number, of the named sensors or of all."""
+    accepted, _ = split_validated(validate_readings(long_readings(spark, tables_dir)))
+    return accepted.where(F.col("sensor").isin(*sensors)) if sensors else accepted
+
+
 def aligned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return align_sensors(long_readings(spark, tables_dir))
 

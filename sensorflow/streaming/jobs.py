@@ -17,7 +17,7 @@ runs and restarts are driven; without it the query runs until stopped.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorflow.ml import model as occupancy
 from sensorflow.operators import messages as msg
-from sensorflow.operators.readings import to_long_readings
-from sensorflow.schemas import LONG_COLUMNS, MESSAGE_FIELDS
+from sensorflow.operators.readings import split_validated, to_long_readings, validate_readings
+from sensorflow.schemas import ALIGNED_SENSORS, INPUT_TOPIC, LONG_COLUMNS, MESSAGE_FIELDS
 from sensorflow.sources.sensor_files import read_sensor_files_stream
 from sensorflow.sources.topics import read_topic_stream
 
@@ -88,15 +88,18 @@ def parse_to_table(records: DataFrame, sink: str, checkpoint: str, available_now
 
 
 def write_routes(routes: DataFrame, checkpoint: str, *, sink: str | None = None, servers: str | None = None,
-                 available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Write ``(topic, value)`` rows once per micro-batch to Kafka or a topic-partitioned sink."""
+                 available_now: bool = True, interval: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Write ``(topic, value)`` rows once per micro-batch to Kafka or a topic-partitioned sink.
+
+    ``state_partitions`` sizes the state of a stateful query, as in :func:`write_changelog`.
+    """
     rows = routes.select("topic", "value")
     writer = _writer(rows, checkpoint, available_now, interval=interval)
     if servers is not None:
         writer = writer.format("kafka").option("kafka.bootstrap.servers", servers)
-        return _finish(writer.start(), available_now)
-    query = writer.format("parquet").partitionBy("topic").start(sink)
-    return _finish(query, available_now)
+        return _finish(_start(writer, routes.sparkSession, state_partitions), available_now)
+    writer = writer.format("parquet").partitionBy("topic")
+    return _finish(_start(writer, routes.sparkSession, state_partitions, sink), available_now)
 
 
 def write_routes_each(routes: DataFrame, checkpoint: str, writers: dict, available_now: bool = True,
@@ -193,6 +196,38 @@ def hourly_counts(records: DataFrame, window: str = "1 hour") -> DataFrame:
     ).select("room", F.col("w.start").alias("hour_start"), "n_messages")
 
 
+def live_observations(readings: Mapping[str, DataFrame]) -> DataFrame:
+    """``(topic, value)`` messages of room observations, from a stream of long readings for each sensor.
+
+    Every room and second at which all measurements have a usable reading gives a message
+    for each distinct combination of their values.  Readings meet in checkpointed state
+    whatever order they arrive in, and nothing is too late: there is no watermark.  The
+    state holds each distinct reading; keep it in the RocksDB state store for long series.
+    """
+    found = None
+    for sensor, column in ALIGNED_SENSORS[1:]:
+        accepted, _ = split_validated(validate_readings(readings[sensor]))
+        rows = accepted.where((F.col("sensor") == F.lit(sensor)) & F.col("room").isNotNull())
+        rows = rows.select("room", "time", F.col("value").alias(column)).dropDuplicates(["room", "time", column])
+        found = rows if found is None else found.join(rows, ["room", "time"])
+    return msg.publish_rows(found.select(*MESSAGE_FIELDS)).select(F.lit(INPUT_TOPIC).alias("topic"), "value")
+
+
+def sensor_streams(spark: SparkSession, root: str, files: str = "*/{sensor}.csv", **options) -> dict[str, DataFrame]:
+    """A stream of long readings for each measurement, from its own files only.
+
+    ``files`` names a sensor's files under ``root``, so that each file is read once.
+    """
+    stream = lambda s: to_long_readings(read_sensor_files_stream(spark, root, files.format(sensor=s), **options))
+    return {s: stream(s) for s, _ in ALIGNED_SENSORS[1:]}
+
+
+def read_observations(spark: SparkSession, sink: str) -> DataFrame:
+    """The messages of a topic-partitioned sink, parsed into their six fields."""
+    records = read_topic_sink(spark, sink).where(F.col("topic") == F.lit(INPUT_TOPIC))
+    return msg.parse_messages(records, ()).select(*MESSAGE_FIELDS)
+
+
 def ingest_file_stream(spark: SparkSession, root: str, sink: str, checkpoint: str, files: str = "*/*.csv",
                        available_now: bool = True, interval: str | None = None, **options) -> StreamingQuery:
     """Read newly arrived sensor files as long readings and append them to a table.
