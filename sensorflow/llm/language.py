@@ -26,6 +26,8 @@ from sensorflow.sources.tables import read_table
 PLACES = 1 << 15
 #: Texts of each language that the regression is fitted on, and how many of them are landmarks.
 EXAMPLES, LANDMARKS = 600, 60
+#: The same for all languages together: with many, each has fewer, so that fitting needs under 1 GB.
+ALL_EXAMPLES, ALL_LANDMARKS = 12_000, 1_200
 RIDGE = 1e-3
 UNKNOWN = "und"
 _TOGETHER = 64
@@ -78,6 +80,7 @@ def fit_languages(names: list[str], packed: list[bytes], landmarks: int = LANDMA
     languages = sorted(set(names))
     if not languages:
         return None
+    landmarks = min(landmarks, max(1, ALL_LANDMARKS // len(languages)))
     bits = np.frombuffer(b"".join(packed), np.uint8).reshape(len(packed), -1)
     seen = dict.fromkeys(languages, 0)
     chosen = []
@@ -102,8 +105,12 @@ def fit_languages(names: list[str], packed: list[bytes], landmarks: int = LANDMA
 
 
 def train_languages(docs: DataFrame, examples: int = EXAMPLES) -> LanguageModel | None:
-    """Fit on ``doc_id, text, lang``: up to ``examples`` texts of each language; None if there are none."""
-    sample = sample_by_class(docs, "doc_id", "lang", examples)
+    """Fit on ``doc_id, text, lang``: up to ``examples`` texts of each language; None if there are none.
+
+    With more than 20 languages these share ``ALL_EXAMPLES`` texts.
+    """
+    languages = docs.agg(F.count_distinct("lang")).first()[0]
+    sample = sample_by_class(docs, "doc_id", "lang", min(examples, max(1, ALL_EXAMPLES // max(1, languages))))
 
     def make():
         return lambda data, bounds: [pa.array([r.tobytes() for _, held in presence(data, bounds) for r in np.packbits(held, axis=1)], pa.binary())]

@@ -2,10 +2,10 @@
 
 Documents with equal sets are one class.  Classes that share a band are candidates.  As
 groups of copies can be large, pairs of a band are not listed: twice, one member of each
-band is compared with those not yet grouped with it, which groups most copies.  Bands that
-still hold several groups are joined to clusters, whose members meet block by block; there
-all candidates in different groups are compared, and only links leave the task.  So every pair of
-candidates is either compared or already in one group.
+band is compared with those not yet grouped with it, which groups most copies.  In bands that
+still hold several groups the members then meet block by block; there all members of
+different groups are compared, and only links leave the task.  So every pair of candidates
+is either compared or already in one group.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.llm.apply import map_texts
 from sensorflow.llm.components import components
-from sensorflow.llm.sketches import band_keys, registers, shingles, similarity
+from sensorflow.llm.sketches import REGISTER, band_keys, registers, shingles, similarity
 from sensorflow.llm.text import LOWER, mix, ragged
 from sensorflow.session import written
 from sensorflow.sources.tables import read_table
@@ -29,7 +29,7 @@ ALIKE = 80
 MARGIN = 0.16
 #: Rounds in which one member of each band is compared with the rest.
 ROUNDS = 2
-#: Members of a cluster that a task holds of each of two blocks.
+#: Members of a band that a task holds of each of two blocks.
 BLOCK = 1024
 #: Ids up to this number are broadcast to pick documents; more are joined by a shuffle.
 BROADCAST_IDS = 4_000_000
@@ -79,14 +79,14 @@ def _probable(pairs: DataFrame, least: float) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            rows = lambda name: np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+            rows = lambda name: np.frombuffer(b"".join(batch.column(name).to_pylist()), REGISTER).reshape(batch.num_rows, -1)
             told = similarity(rows("r_a"), rows("r_b"), batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy())
             yield batch.select(keep).filter(pa.array(told >= least))
 
     return pairs.mapInArrow(run, "key_a binary, key_b binary, a long, b long")
 
 
-def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 2, alike: int = ALIKE) -> tuple[DataFrame, DataFrame]:
+def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 2, alike: int = ALIKE, rounds: int = ROUNDS, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
     """``doc_id, n_shingles`` of every row, and ``node, component`` of linked documents.
 
     Texts are compared as sets of runs of ``words`` words, A-Z in lower case.  A text with
@@ -122,7 +122,7 @@ def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", word
 
     ends = lambda x, y: [F.col(f"{x}.set_key").alias("key_a"), F.col(f"{x}.id").alias("a"), F.col(f"{y}.set_key").alias("key_b"), F.col(f"{y}.id").alias("b")]
     groups = None
-    for turn in range(ROUNDS + 1):
+    for turn in range(rounds + 1):
         # Members with their groups so far; bands that hold one group need no more work.
         grouped = bands.withColumn("group", F.col("id"))
         if groups is not None:
@@ -132,43 +132,44 @@ def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", word
         apart = written(grouped.join(chief.where("low != high").select("band", "chief"), "band"), "open-bands")
         if groups is not None and apart.isEmpty():
             break
-        if turn < ROUNDS:
+        if turn < rounds:
             own, other = [F.col("chief.set_key").alias("key_a"), F.col("chief.id").alias("a")], [F.col("set_key").alias("key_b"), F.col("id").alias("b")]
             found = written(confirmed(apart.where("group != chief.group").select(*own, *other).distinct()), "links")
         else:
-            found = written(_cluster_links(apart, sets, alike), "links")
+            found = written(_band_links(apart, sets, alike, block), "links")
         before = links if groups is None else groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = components(before.unionByName(found))
     return sketches.select("doc_id", "n_shingles"), groups
 
 
-def _cluster_links(apart: DataFrame, sets: DataFrame, alike: int) -> DataFrame:
-    """``a, b``: links that join all groups of ``apart`` that any alike candidates join."""
-    clusters = components(apart.select(F.col("id").alias("a"), F.col("chief.id").alias("b")))
-    rows = apart.select("set_key", "id", "group").distinct().join(clusters.withColumnRenamed("node", "id"), "id", "left")
-    rows = rows.select("set_key", "id", "group", F.coalesce("component", "id").alias("cluster"))
-    blocks = rows.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    rows = rows.join(blocks, "cluster").join(sets, "set_key").withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("blocks")))
+def _band_links(apart: DataFrame, sets: DataFrame, alike: int, block: int) -> DataFrame:
+    """``a, b``: links that join all groups of ``apart`` that any alike members of a band join."""
+    rows = apart.select("band", "set_key", "id", "group")
+    blocks = rows.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    rows = rows.join(blocks, "band").join(sets, "set_key").withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("blocks")))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     rows = rows.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("other", "blocks", "set_key")
 
     def compare(part: pa.Table) -> pa.Table:
         first, last = part["i"][0].as_py(), part["j"][0].as_py()
         lists = part["shingles"].combine_chunks()
-        powers = np.frombuffer(b"".join(part["registers"].to_pylist()), np.uint8).reshape(part.num_rows, -1)
+        powers = np.frombuffer(b"".join(part["registers"].to_pylist()), REGISTER).reshape(part.num_rows, -1)
         second = np.ones(part.num_rows, bool) if first == last else part["own"].to_numpy() != first
-        pairs = block_links(part["group"].to_numpy(), lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), band_keys(powers), second, first == last, alike)
+        keys = band_keys(powers)
+        earlier = keys[:, : int((keys[0].view(np.int64) == part["band"][0].as_py()).argmax())]
+        pairs = block_links(part["group"].to_numpy(), lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), earlier, second, first == last, alike)
         ids = part["id"].to_numpy()
         return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
-    return rows.groupBy("cluster", "i", "j").applyInArrow(compare, "a long, b long")
+    return rows.groupBy("band", "i", "j").applyInArrow(compare, "a long, b long")
 
 
-def block_links(group: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, bands: np.ndarray, second: np.ndarray, alone: bool, alike: int) -> np.ndarray:
-    """Row pairs of alike sets that join groups, among rows that share a band.
+def block_links(group: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, earlier: np.ndarray, second: np.ndarray, alone: bool, alike: int) -> np.ndarray:
+    """Row pairs of alike sets that join groups, among the rows of one band.
 
     Rows of the first block meet those of the ``second``, or with ``alone`` all rows each
-    other.  Groups that a pair joins are one from then on.
+    other.  Pairs that share one of the ``earlier`` bands are left to that one.  Groups that
+    a pair joins are one from then on.
     """
     group, firsts = group.copy(), np.cumsum(sizes) - sizes
     codes = np.unique(shingles, return_inverse=True)[1]
@@ -177,7 +178,7 @@ def block_links(group: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, band
         near = np.flatnonzero(second & (group != group[x]))
         near = near[near > x] if alone else near
         near = near[np.minimum(sizes[near], sizes[x]) * 100 >= alike * np.maximum(sizes[near], sizes[x])]
-        near = near[(bands[near] == bands[x]).any(1)] if len(near) else near
+        near = near[~(earlier[near] == earlier[x]).any(1)] if len(near) else near
         if not len(near):
             continue
         own = codes[firsts[x] : firsts[x] + sizes[x]]

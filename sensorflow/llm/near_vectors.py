@@ -2,8 +2,10 @@
 
 A vector is described by its nearest pivots, in order.  Each of these pivots has a list
 of the vectors that name it; vectors that share enough pivots are compared by cosine.  A
-pair is compared in the list of the first pivot that both name, so that its link counts
-once, and long lists are cut into blocks that meet in tasks of their own.
+pair is compared in the list of the pivot with the least number that both name, so that its
+link counts once.  Of two vectors that share s of n pivots, each has this one among its
+n + 1 - s least numbers, so a vector is sent to these lists only.  Long lists are cut into
+blocks that meet in tasks of their own.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from sensorflow.sources.tables import read_table
 #: Pivots are this many times the square root of the number of vectors.
 PIVOTS = 3
 #: Pivots that describe a vector, and how many of them two vectors share to be compared.
-NAMED, SHARED = 10, 2
+NAMED, SHARED = 10, 5
 COSINE = 0.95
 BLOCK = 2048
 
@@ -103,8 +105,9 @@ def near_vectors(table: DataFrame, cosine: float = COSINE, pivots: int = PIVOTS,
 
     described = usable.select("vec_id", "vector", "d").mapInArrow(describe, "vec_id long, vector array<double>, d int, named array<int>")
     described = written(described, "described")
-    sizes = described.select("d", F.explode("named").alias("pivot")).groupBy("d", "pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    listed = described.withColumn("pivot", F.explode("named")).join(F.broadcast(sizes), ["d", "pivot"])  # a row for each pivot
+    lists = F.slice(F.array_sort("named"), 1, F.greatest(F.lit(1), F.size("named") + 1 - shared))
+    sizes = described.select("d", F.explode(lists).alias("pivot")).groupBy("d", "pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    listed = described.withColumn("pivot", F.explode(lists)).join(F.broadcast(sizes), ["d", "pivot"])  # a row for each pivot
     listed = listed.withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
     listed = listed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     listed = listed.select("vec_id", "vector", "named", "d", "pivot", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))

@@ -15,8 +15,11 @@ from sensorflow.llm.text import find_words, mix, run_hashes, span_hashes
 #: Registers are banded: two sets are compared if all registers of one band agree.  Sets
 #: with a similarity of 0.8 share no band in about three of a million pairs.
 BANDS, ROWS = 32, 5
-BASE = 1.1
-_OFFSET = 24  # registers count powers from here, so that sets of 1 to over 10**8 elements fit a byte
+#: Close to 1, so that registers of unrelated sets seldom agree by chance.
+BASE = 1.01
+_OFFSET = 400  # registers count powers from here, so that sets of any size fit 16 bits
+
+REGISTER = np.uint16
 
 _draw = np.random.default_rng(90_001)
 _FACTORS = _draw.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -49,7 +52,7 @@ def registers(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
             part = (low[at : min(b, at + 2048), None] ^ _FLIPS) * _FACTORS
             np.minimum(least[i], part.min(axis=0), out=least[i])
     exponential = -np.log1p(-(least + 0.5) / 2**32)
-    powers = np.clip(np.floor(_OFFSET - np.log(exponential) / np.log(BASE)), 1, 255).astype(np.uint8)
+    powers = np.clip(np.floor(_OFFSET - np.log(exponential) / np.log(BASE)), 1, 65_535).astype(REGISTER)
     powers[np.diff(firsts) == 0] = 0
     return powers
 
@@ -59,8 +62,8 @@ def band_keys(powers: np.ndarray) -> np.ndarray:
     values = powers.reshape(len(powers), BANDS, ROWS).astype(np.uint64)
     key = np.arange(BANDS, dtype=np.uint64) + np.uint64(1)
     for row in range(ROWS):
-        key = key * np.uint64(256) + values[:, :, row]
-    return mix(key)
+        key = mix((key << np.uint64(1)) + values[:, :, row])
+    return key
 
 
 def similarity(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ byte values, so that every word of a slice is hashed by a few numpy passes.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,9 @@ SLICE_BYTES = 256 << 10
 SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 
+#: Longer byte ranges are hashed by BLAKE2: polynomial sums of long words can be made to agree.
+LONG = 64
+
 #: Lower-cases A-Z and leaves every other byte alone.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -93,7 +97,11 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range, equal for equal bytes wherever they stand."""
-    return range_hashes(byte_sums(data), starts, ends)
+    hashes = range_hashes(byte_sums(data), starts, ends)
+    long = np.flatnonzero(ends - starts > LONG)
+    digests = [hashlib.blake2b(data[a:b], digest_size=8).digest() for a, b in zip(starts[long].tolist(), ends[long].tolist())]
+    hashes[long] = np.frombuffer(b"".join(digests), np.uint64)
+    return hashes
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from sensorflow.llm.vectors import matrix, usable_vectors
 from sensorflow.sources.tables import read_table
 
-#: Rows of a block of queries or candidates; a task compares one block of each.
-BLOCK = 4096
+#: Rows of a block of candidates and of one of queries; a task compares one block of each.
+#: Candidates are sent once for each block of queries, so that these are the larger ones.
+BLOCK, QUERIES = 4096, 65_536
 #: Numbers of segments, coarse to fine.
 LEVELS = (4, 16)
 _TOGETHER = 256
@@ -66,7 +67,7 @@ def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, r
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
 
 
-def top_vectors(queries: DataFrame, candidates: DataFrame, k: int, block: int = BLOCK) -> DataFrame:
+def top_vectors(queries: DataFrame, candidates: DataFrame, k: int, block: int = BLOCK, together: int = QUERIES) -> DataFrame:
     """``query_id, rank, vec_id, score``: the k candidates with the highest inner product for each query.
 
     Both tables hold ``vec_id`` and ``vector``, a list of integers.  Ties go to smaller
@@ -74,8 +75,7 @@ def top_vectors(queries: DataFrame, candidates: DataFrame, k: int, block: int =
     Blocks of queries meet blocks of candidates in tasks of their own, which pass on k
     rows for each query.
     """
-    spread = lambda n: max(1, -(-n // block))
-    rows, columns = spread(queries.count()), spread(candidates.count())
+    rows, columns = max(1, -(-queries.count() // together)), max(1, -(-candidates.count() // block))
     own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = queries.select("vec_id", "vector", F.size("vector").alias("d"), own(rows).alias("q"), every(columns).alias("c"))

@@ -18,21 +18,78 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>|<!DOCTYPE[^>]*>", re.I | re.S)
-_BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>", re.I)
-_TAG = re.compile(r"</?[a-z!?](?:[^>\"']|\"[^\"]*\"|'[^']*')*>", re.I)
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.I | re.S)
+#: Elements whose content is no text of the page, and those that begin a line.
+HIDDEN = frozenset("script style template noscript".split())
+BLOCKS = frozenset(
+    "address article aside blockquote br dd div dl dt footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table td th title tr ul".split()
+)
+#: Bytes of a body that are unpacked at most; records made of a longer one say that they are cut.
+LARGEST_BODY = 64 << 20
+
+_NAME = re.compile(r"</?([a-zA-Z][^\s/>]*)")
+_TAG_STEP = re.compile(r">|=\s*([\"'])")
+_TITLE, _TITLE_END = re.compile(r"<title\b", re.I), re.compile(r"</title\b", re.I)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 _CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
+def _tag_end(page: str, at: int) -> int:
+    """Where the tag that is open at ``at`` ends; the end of the page if it never does.  A quoted value may hold any sign."""
+    while step := _TAG_STEP.search(page, at):
+        if not step[1]:
+            return step.end()
+        at = page.find(step[1], step.end()) + 1
+        if not at:
+            break
+    return len(page)
+
+
+def visible(page: str) -> Iterator[str]:
+    """The parts of a page outside tags, comments and hidden elements, with a line feed for each block.
+
+    One pass from start to end: what is never closed, as in a page that was cut off, hides the rest.
+    """
+    at = 0
+    while (tag := page.find("<", at)) >= 0:
+        yield page[at:tag]
+        name = _NAME.match(page, tag)
+        if page.startswith("<!--", tag):
+            at = page.find("-->", tag + 4) + 3
+            if at < 3:
+                return
+            yield " "
+        elif name:
+            at, kind = _tag_end(page, name.end()), name[1].lower()
+            if kind in BLOCKS:
+                yield "\n"
+            elif kind in HIDDEN and page[tag + 1] != "/":
+                close = re.compile(f"</{kind}\\b", re.I).search(page, at)
+                if not close:
+                    return
+                at = _tag_end(page, close.end())
+                yield " "
+        elif page[tag + 1 : tag + 2] in ("!", "?"):
+            at = page.find(">", tag) + 1 or len(page)
+        else:
+            yield "<"
+            at = tag + 1
+    yield page[at:]
+
+
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, a line for each block."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
-    lines = (" ".join(line.split()) for line in text.split("\n"))
+    lines = (" ".join(line.split()) for line in html.unescape("".join(visible(page))).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def title_of(page: str) -> str:
+    """The text of a page's first title element, or nothing."""
+    begin = _TITLE.search(page)
+    at = _tag_end(page, begin.end()) if begin else len(page)
+    end = _TITLE_END.search(page, at)
+    return " ".join(html.unescape(page[at : end.start()]).split()) if end else ""
+
+
 def digest(block: bytes) -> str:
     """A digest as WARC headers write it."""
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
@@ -89,18 +146,21 @@ _CODINGS = {
 }
 
 
-def decoded(body: bytes, codings: str) -> bytes:
-    """A body with its codings undone, the last one first.
+def decoded(body: bytes, codings: str, largest: int = LARGEST_BODY) -> bytes:
+    """A body with its codings undone, the last one first, up to ``largest`` bytes or slightly more.
 
     Damaged bodies give what can be read.  Many archives store bodies decoded under their
     old headers, so one that is not in the named coding stays as it is.
     """
     for coding in reversed(codings.lower().split(",")):
         for undo in _CODINGS.get(coding.strip().removeprefix("x-"), []) if body else []:
-            parts, whole = [], True
+            parts, whole, size = [], True, 0
             try:
                 for part in undo(body):
                     parts.append(part)
+                    size += len(part)
+                    if size > largest:
+                        break
             except (zlib.error, OSError):
                 whole = False
             if whole or any(parts):
@@ -109,22 +169,26 @@ def decoded(body: bytes, codings: str) -> bytes:
     return body
 
 
-def derive(headers: dict[str, str], block: bytes) -> list[tuple[str, dict[str, str], str]]:
-    """``(type, headers, text)`` of the two records that a response gives."""
+def derive(headers: dict[str, str], block: bytes, largest: int = LARGEST_BODY) -> list[tuple[str, dict[str, str], str]]:
+    """``(type, headers, text)`` of the two records that a response gives.
+
+    Of a body that is longer than ``largest`` bytes when unpacked, the text is that of the
+    first bytes, and both records have the header ``WARC-Truncated: length``.
+    """
     status, fields, body = read_response(block)
     kind = next((v for n, v in fields if n.lower() == "content-type"), "")
     codings = lambda name: ",".join(v for n, v in fields if n.lower() == name)
-    payload = decoded(body, codings("transfer-encoding"))
-    body = decoded(payload, codings("content-encoding"))
+    payload = decoded(body, codings("transfer-encoding"), max(largest, len(body)))
+    body = decoded(payload, codings("content-encoding"), largest)
+    cut, body = len(body) > largest, body[:largest]
     named = _CHARSET.search(kind) or _CHARSET.search(body[:1024].decode("latin-1"))
     try:
         page = body.decode(named[1] if named else "utf-8", "replace")
     except LookupError:  # a character set that nobody knows
         page = body.decode("utf-8", "replace")
     is_page = "html" in kind.lower() or not kind
-    title = _TITLE.search(page) if is_page else None
     source = headers.get("WARC-Record-ID", "")
-    own = [*((f"warc-header-{n.lower()}", v) for n, v in headers.items()), ("http-status", status), *((f"http-header-{n.lower()}", v) for n, v in fields), ("title", " ".join(html.unescape(title[1]).split()) if title else "")]
+    own = [*((f"warc-header-{n.lower()}", v) for n, v in headers.items()), ("http-status", status), *((f"http-header-{n.lower()}", v) for n, v in fields), ("title", title_of(page) if is_page else "")]
     own.append(("source-payload-digest", headers.get("WARC-Payload-Digest") or digest(payload)))
     text = plain_text(page) if is_page else page if kind.lower().startswith("text/") else ""
     records = []
@@ -138,7 +202,8 @@ def derive(headers: dict[str, str], block: bytes) -> list[tuple[str, dict[str, s
             "Content-Length": str(len(raw)),
             "WARC-Block-Digest": digest(raw),
         }
-        made |= {n: headers[n] for n in ("WARC-Target-URI", "WARC-Date", "WARC-Warcinfo-ID") if headers.get(n)}
+        made |= {n: headers[n] for n in ("WARC-Target-URI", "WARC-Date", "WARC-Warcinfo-ID", "WARC-Truncated") if headers.get(n)}
+        made |= {"WARC-Truncated": "length"} if cut else {}
         records.append((name, made, content))
     return records
 

@@ -10,6 +10,8 @@ import hashlib
 import os
 import random
 import re
+import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -18,7 +20,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from sensorflow.llm import bpe, language, near_texts, near_vectors, packing, passages, quality, top_vectors, toxicity, warc
+from sensorflow.llm import bpe, language, near_texts, near_vectors, packing, passages, quality, samples, sketches, text, top_vectors, toxicity, warc
 from sensorflow.llm.components import components
 from sensorflow.llm.vectors import usable_vectors
 
@@ -75,15 +77,15 @@ def test_byte_codec_equals_tiktoken_and_comes_back(spark, docs):
 def test_packing_places_every_piece_once(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     truth, capacity = Tokenizer.from_file(path), 64
+    truth.encode_special_tokens = True  # such strings are ordinary text
     pieces = packing.pack_texts(docs, path, capacity).collect()
-    ids = {r["doc_id"]: [*truth.encode(r["text"] or "", add_special_tokens=False).ids, 0] for r in docs.collect() if "<|" not in (r["text"] or "")}
-    assert sum(r["length"] for r in pieces if r["doc_id"] in ids) == sum(map(len, ids.values()))
+    ids = {r["doc_id"]: [*truth.encode(r["text"] or "", add_special_tokens=False).ids, 0] for r in docs.collect()}
+    assert sum(r["length"] for r in pieces) == sum(map(len, ids.values()))
     places = {}
     for r in pieces:
         places.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
-        if r["doc_id"] in ids:
-            own = ids[r["doc_id"]][r["start"] : r["start"] + r["length"]]
-            assert r["start"] == r["piece"] * capacity and r["ids_crc32"] == zlib.crc32(np.array(own, "<u4").tobytes())
+        own = ids[r["doc_id"]][r["start"] : r["start"] + r["length"]]
+        assert r["start"] == r["piece"] * capacity and r["ids_crc32"] == zlib.crc32(np.array(own, "<u4").tobytes())
     for taken in places.values():
         taken.sort()
         assert [o for o, _ in taken] == [sum(n for _, n in taken[:i]) for i in range(len(taken))]
@@ -110,6 +112,62 @@ def test_near_texts_equal_brute_force(spark, docs):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_bands_of_several_blocks_equal_brute_force(spark):
+    """Without the first rounds, all links come from members of a band that meet in blocks."""
+    pick = random.Random(7)
+    base = [f"w{pick.randrange(10**6)}" for _ in range(60)]
+    texts = [" ".join(w if pick.random() > 0.02 else f"x{pick.randrange(10**6)}" for w in base) for _ in range(90)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    truth = {r["node"]: r["component"] for r in near_texts.near_texts(table)[1].collect()}
+    for block in (7, 1024):
+        assert {r["node"]: r["component"] for r in near_texts.near_texts(table, rounds=0, block=block)[1].collect()} == truth
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    linked = {i for i, a in enumerate(sets) for b in sets if a is not b and 100 * len(a & b) >= 80 * len(a | b)}
+    assert linked == set(truth) | set(truth.values()) and len(linked) > 20
+
+
+def test_unrelated_sets_share_no_band():
+    draw = np.random.default_rng(8)
+    hashes = draw.integers(0, 2**64, 20_000 * 100, dtype=np.uint64)
+    keys = sketches.band_keys(sketches.registers(hashes, np.arange(20_001) * 100))
+    assert len(np.unique(keys)) == keys.size
+
+
+def test_crafted_long_words_have_hashes_of_their_own():
+    """Of these two words of a and b, one is the other with both letters swapped; plain polynomial sums agree on them."""
+    one = np.array([bin(i).count("1") % 2 for i in range(4096)], np.uint8) + 97
+    data = np.concatenate([one, 195 - one])
+    starts = np.array([0, len(one)])
+    assert len(set(text.range_hashes(text.byte_sums(data), starts, starts + len(one)).tolist())) == 1
+    assert len(set(text.span_hashes(data, starts, starts + len(one)).tolist())) == 2
+
+
+def test_sample_is_the_same_as_ranking_all(spark):
+    labels = spark.range(40_000).selectExpr("id as doc_id", "id % 50 = 0 as label")
+    got = samples.sample_by_class(labels, "doc_id", "label", 30).collect()
+    ranked = labels.selectExpr("label", "doc_id", "xxhash64(doc_id) as h").collect()
+    for label, size in ((True, 800), (False, 39_200)):
+        least = sorted((r["h"], r["doc_id"]) for r in ranked if r["label"] == label)[:30]
+        assert {(r["doc_id"], r["weight"]) for r in got if r["label"] == label} == {(i, size / 30) for _, i in least}
+
+
+def test_many_languages_fit_in_bounded_memory():
+    """200 made-up languages, each with letters of its own."""
+    pick = random.Random(9)
+    names, packed = [], []
+    for i in range(200):
+        letters = "".join(chr(0x4E00 + 40 * i + j) for j in range(12))
+        for _ in range(60):
+            raw = np.frombuffer(" ".join("".join(pick.choices(letters, k=4)) for _ in range(12)).encode(), np.uint8)
+            names.append(f"l{i}")
+            packed += [row.tobytes() for _, held in language.presence(raw, np.array([0, len(raw)])) for row in np.packbits(held, axis=1)]
+    tracemalloc.start()
+    model = language.fit_languages(names, packed)
+    assert tracemalloc.get_traced_memory()[1] < 10**9
+    tracemalloc.stop()
+    assert len(model.languages) == 200
+
+
 def test_passages_equal_brute_force(spark, docs):
     seen, expected = {}, {}
     texts = {r["doc_id"]: words_of(r["text"]) for r in docs.collect()}
@@ -219,6 +277,31 @@ def test_archive_records_refer_to_their_response(spark):
     assert text["headers"]["WARC-Block-Digest"] == warc.digest(text["content"].encode())
 
 
+@pytest.mark.parametrize("part", ["<!--", "<a ", "<script>", "<title", "<a href='", "<p =", "< ", "<title>", "&#", "</script", "<!"])
+def test_page_text_takes_linear_time(part):
+    page = "<p>hi</p>" + part * (1_000_000 // len(part))
+    start = time.perf_counter()
+    assert warc.plain_text(page).startswith("hi") and warc.title_of(page) == ""
+    assert time.perf_counter() - start < 3
+
+
+def test_what_is_cut_off_stays_hidden():
+    pages = {
+        "<p>hi</p><script>var secret=1;": "hi", "<p>hi</p><style>p {": "hi", "hi<!-- a <b>": "hi", "hi <a href='x": "hi", "hi<a title=\"a > b\">there</a>": "hithere",
+        "<script>a</SCRIPT >b<noscript>c</noscript>d": "b d", "1 < 2 <3": "1 < 2 <3", "<P CLASS=x>a<BR/>b<td>c": "a\nb\nc", "<p don't>a</p>b's": "a\nb's", "<?xml x?><!doctype html>a": "a",
+    }
+    assert {p: warc.plain_text(p) for p in pages} == pages
+
+
+def test_unpacking_is_bounded():
+    body = gzip.compress(b"word " * 10**6)
+    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\nContent-Encoding: gzip\r\n\r\n"
+    for largest, size, mark in ((1000, 1000, "length"), (10**7, 5 * 10**6, None)):
+        for _, headers, content in warc.derive({"WARC-Type": "response"}, head + body, largest):
+            assert headers.get("WARC-Truncated") == mark
+        assert len(content) == size
+
+
 def test_archive_records_keep_source_headers_and_read_coded_bodies():
     page = "<p>Grüße</p>".encode() * 900
     chunks = lambda b: b"".join(b"%x\r\n%s\r\n" % (len(b[i : i + 700]), b[i : i + 700]) for i in range(0, len(b), 700)) + b"0\r\n\r\n"
