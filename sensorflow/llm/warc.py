@@ -35,6 +35,8 @@ _CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 def _tag_end(page: str, at: int) -> int:
     """Where the tag that is open at ``at`` ends; the end of the page if it never does.  A quoted value may hold any sign."""
+    if page.startswith(">", at):  # most tags have no attributes
+        return at + 1
     while step := _TAG_STEP.search(page, at):
         if not step[1]:
             return step.end()
