@@ -16,7 +16,7 @@ from sensorflow.operators.align import align_sensors
 from sensorflow.operators.labels import with_label
 from sensorflow.operators.readings import split_validated, to_long_readings, validate_readings
 from sensorflow.session import new_path, use_utc
-from sensorflow.sources.tables import read_table, table_version
+from sensorflow.sources.tables import read_table, table_mark, table_version
 
 RAW_TABLE = "sensor_readings"
 MESSAGES_TABLE = "input_messages"
@@ -66,6 +66,19 @@ def sensor_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
 _WRITTEN: dict[tuple[str, str, str], tuple[str, str]] = {}
 
 
+# Tables that stages were made from: (application, tables folder, table) -> mark and version when last seen.
+_SEEN: dict[tuple[str, str, str], tuple[str, str]] = {}
+
+
+def source_version(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The version of a table; its files are listed only when its mark is another than last time."""
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), name)
+    mark = table_mark(spark, tables_dir, name)
+    if key not in _SEEN or _SEEN[key][0] != mark:
+        _SEEN[key] = (mark, table_version(spark, tables_dir, name))
+    return _SEEN[key][1]
+
+
 def stage_path(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], DataFrame], source: str, refresh: bool = False) -> str:
     """Path of a stage that is written once for each ``source`` and read by every later job.
 
@@ -86,7 +99,7 @@ def stage_path(spark: SparkSession, tables_dir: str, name: str, build: Callable[
 
 def aligned_path(spark: SparkSession, tables_dir: str, refresh: bool = False) -> str:
     """Path of the aligned table, written anew when the raw lines' files have changed."""
-    source = table_version(spark, tables_dir, RAW_TABLE)
+    source = source_version(spark, tables_dir, RAW_TABLE)
     return stage_path(spark, tables_dir, "aligned", lambda: aligned(spark, tables_dir), source, refresh)
 
 

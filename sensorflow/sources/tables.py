@@ -24,3 +24,15 @@ def table_version(spark: SparkSession, tables_dir: str, name: str) -> str:
     mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
     count, marks = files.agg(F.count(F.lit(1)), F.sum(mark)).first()
     return f"{count}:{marks}"
+
+
+def table_mark(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Time and length of the table's file or topmost folder, from one call to its file system.
+
+    Writing to a table with Spark changes it.  Some object stores give a folder no lasting
+    time, so a changed mark says that files may have changed, and :func:`table_version`
+    whether they have.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return f"{status.getModificationTime()}:{status.getLen()}"

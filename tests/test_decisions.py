@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.ml.clusters import with_cluster
-from sensorflow.plans import messages, model, profiling, stages
+from sensorflow.plans import messages, model, profiling, splits, stages
+from sensorflow.streaming.plans import replay_holdout_stream
 from tests.conftest import tables
 
 SF = "sf0.01"
@@ -73,6 +75,16 @@ def test_thresholds_count_what_scoring_says(spark):
         assert r["precision"] == (count[0] / sum(count[:2]) if sum(count[:2]) else None) and r["recall"] == count[0] / (count[0] + count[2])
 
 
+def test_replayed_routes_agree_with_batch_scores(spark):
+    rows = replay_holdout_stream(spark, tables(SF)).collect()
+    got = {(r["label"], r["topic"]): r["n_messages"] for r in rows}
+    assert len(got) == len(rows)
+    expected = Counter((r["label"], "office-activity" if r["prediction"] else "office-no-activity") for r in model.score_holdout_batch(spark, tables(SF)).collect())
+    broken = [r for r in splits.export_holdout_csv(spark, tables(SF)).collect() if any(v is None or v != v for v in r[:4])]
+    expected += Counter((r["label"], None) for r in broken)
+    assert got == expected and broken
+
+
 def check_clusters(rows, columns, k):
     """Every row is nearest to its own cluster's mean, in standard scores."""
     n, scores = len(rows), {}

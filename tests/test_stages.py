@@ -49,6 +49,17 @@ def test_splits_follow_the_source(spark, folder):
     assert splits.split_path(spark, folder, "keyed") != path
 
 
+def test_reports_list_the_raw_files_only_after_a_change(spark, folder, monkeypatch):
+    listed = []
+    real = stages.table_version
+    monkeypatch.setattr(stages, "table_version", lambda *a: listed.append(a) or real(*a))
+    for _ in range(3):
+        assert stages.labelled_table(spark, folder).count() == 100
+    assert len(listed) == 1
+    add_instants(spark, folder, range(100, 120))
+    assert [stages.labelled_table(spark, folder).count() for _ in range(2)] == [120, 120] and len(listed) == 2
+
+
 def test_stage_counts_show_a_loss(spark, folder, monkeypatch):
     counts = lambda: {r["stage"]: r["n_rows"] for r in alignment.row_counts_by_stage(spark, folder).collect()}
     assert counts() == {"raw": 500, "long": 500, **{f"slice_{s}": 100 for s in SENSORS}, "aligned": 100, "labelled": 100}
