@@ -22,8 +22,9 @@ from sensorflow.llm.vectors import matrix, usable_vectors
 from sensorflow.session import written
 from sensorflow.sources.tables import read_table
 
-#: Pivots are this many times the square root of the number of vectors.
-PIVOTS = 3
+#: Pivots are this many times the square root of the number of vectors.  With more, a dense
+#: group has so many of its own that alike vectors name different ones.
+PIVOTS = 1
 #: Pivots that describe a vector, and how many of them two vectors share to be compared.
 NAMED, SHARED = 10, 5
 COSINE = 0.95
