@@ -118,7 +118,7 @@ def near_vectors(table: DataFrame, cosine: float = COSINE, pivots: int = PIVOTS,
         found = link_block(
             group["vec_id"].to_numpy(), unit_rows(matrix(group["vector"])), matrix(group["named"]), group["own"].to_numpy() != first,
             first == last, group["pivot"][0].as_py(), cosine, shared,
-        )
+        )
         return pa.table(dict(zip(("vec_id", "n", "least"), found)))
 
     found = written(listed.groupBy("d", "pivot", "i", "j").applyInArrow(compare, "vec_id long, n long, least long"), "vector-links")

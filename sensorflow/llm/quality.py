@@ -26,7 +26,7 @@ _KINDS = {
     "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "lower": b"abcdefghijklmnopqrstuvwxyz", "digit": b"0123456789",
     "space": b" ", "line": b"\n", "other": bytes(range(128, 256)), "stop": b".", "comma": b",", "mark": b"!?",
     "sign": b"#$%&*^~+=", "bar": b"|\\/", "bracket": b"()[]{}<>", "quote": b"'\"`", "dash": b"-_", "colon": b":;@",
-}
+}
 _KIND = np.zeros((256, len(_KINDS)), np.float64)
 for _i, _bytes in enumerate(_KINDS.values()):
     _KIND[list(_bytes), _i] = 1
