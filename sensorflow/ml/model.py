@@ -58,13 +58,15 @@ def room_encoder(indexer: StringIndexerModel) -> list:
     return [known, OneHotEncoder(inputCols=[_ROOM_KNOWN], outputCols=[ROOM_VEC], dropLast=True, handleInvalid="error")]
 
 
-def feature_stages(indexer: StringIndexerModel, numeric: Sequence[str] = MEASUREMENTS,
+def feature_stages(indexer: StringIndexerModel | None, numeric: Sequence[str] = MEASUREMENTS,
                    on_invalid: str = "skip") -> list:
-    """Room encoding plus the assembler: measurements then ``room_vec``, k + 3 wide."""
-    k = len(indexer.labels)
-    inputs = list(numeric) + ([ROOM_VEC] if k > 1 else [])
-    assembler = VectorAssembler(inputCols=inputs, outputCol=FEATURES, handleInvalid=on_invalid)
-    return [indexer, *room_encoder(indexer), assembler]
+    """Room encoding plus the assembler: measurements then ``room_vec``, k + 3 wide.
+
+    Without an indexer the measurements are the only features.
+    """
+    rooms = [indexer, *room_encoder(indexer)] if indexer else []
+    inputs = list(numeric) + ([ROOM_VEC] if len(rooms) > 1 else [])
+    return [*rooms, VectorAssembler(inputCols=inputs, outputCol=FEATURES, handleInvalid=on_invalid)]
 
 
 def classifier(label: str = LABEL, seed: int = 142, **params) -> GBTClassifier:
@@ -73,16 +75,16 @@ def classifier(label: str = LABEL, seed: int = 142, **params) -> GBTClassifier:
     return GBTClassifier(featuresCol=FEATURES, labelCol=label, seed=seed, **params)
 
 
-def train(train_rows: DataFrame, numeric: Sequence[str] = MEASUREMENTS, room: str = "room",
+def train(train_rows: DataFrame, numeric: Sequence[str] = MEASUREMENTS, room: str | None = "room",
           label: str = LABEL, seed: int = 142, **params) -> PipelineModel:
     """Fit room encoding, assembler and classifier on the training rows only.
 
     Rows with a NULL label are not training rows; rows with a NULL or NaN measurement
     are skipped by the assembler.  The result holds every stage, so it scores raw
-    rows (or messages) directly.
+    rows (or messages) directly.  With ``room=None`` the model does not see the room.
     """
     rows = train_rows.where(F.col(label).isNotNull())
-    indexer = fit_room_indexer(rows, room)
+    indexer = fit_room_indexer(rows, room) if room else None
     stages = feature_stages(indexer, numeric) + [classifier(label, seed, **params)]
     return Pipeline(stages=stages).fit(rows)
 

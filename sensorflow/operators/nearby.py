@@ -136,3 +136,51 @@ def next_motion(rows: DataFrame, motion: DataFrame, seconds: int, block_s: int =
     found = both.withColumn("following", following).where("seen = 0")
     soon = F.coalesce(F.col("following") - F.unix_seconds("time") <= F.lit(seconds), F.lit(False))
     return found.select("room", "time", soon.cast("int").alias("moves"))
+
+
+def recent_averages(rows: DataFrame, readings: DataFrame, seconds: Mapping[str, int], sensors: Sequence[tuple[str, str]],
+                    block_s: int = BLOCK_S) -> DataFrame:
+    """Distinct ``room, time`` of ``rows`` with each sensor's average over the seconds before that time.
+
+    ``seconds`` maps the end of a column's name to how far back it looks, and ``sensors`` names
+    each sensor and the start of its columns: ``("co2", "co2")`` and ``{"5m": 300}`` give
+    ``co2_avg_5m``.  A reading exactly that old still counts and one at the very time does not;
+    repeats count, infinite and NaN values do not.  Without any reading the average is NULL.
+    Times are whole seconds.
+
+    Readings of one second are added up before the shuffle, so a block has at most one row a
+    second.  A window function would add up the seconds before every reading, asked for or not;
+    a numpy function does so for the asked times only.
+    """
+    finite = readings.where(F.col("sensor").isin([s for s, _ in sensors]) & (F.abs("value") < F.lit(float("inf"))))
+    asked = rows.select("room", "time", F.lit(None).cast("string").alias("sensor"), F.lit(None).cast("double").alias("value"), F.lit(True).alias("asked"))
+    both = finite.select("room", "time", "sensor", "value", F.lit(False).alias("asked")).unionByName(asked)
+    of = lambda s: F.when(F.col("sensor") == F.lit(s), F.col("value"))
+    total = lambda s: F.coalesce(F.sum(of(s)), F.lit(0.0))
+    sums = [e.alias(f"{n}_{c}") for s, c in sensors for e, n in ((total(s), "sum"), (F.count(of(s)).cast("double"), "n"))]
+    each = both.groupBy("room", "time").agg(F.max("asked").alias("asked"), *sums)
+    blocks = in_blocks(each, back=max(seconds.values()), block_s=block_s).withColumn("at", F.unix_seconds("time")).drop("time")
+
+    def average(block: pa.Table) -> pa.Table:
+        block = block.sort_by("at")
+        times = block["at"].to_numpy()
+        own = np.flatnonzero(block["own"].to_numpy() & block["asked"].to_numpy())
+        found = block.take(pa.array(own)).select(["room", "at"])
+        for _, c in sensors:
+            for name, back in seconds.items():
+                first = np.searchsorted(times, times[own] - back, "left")
+                value, n = (sums_between(block[f"{x}_{c}"].to_numpy(), first, own) for x in ("sum", "n"))
+                found = found.append_column(f"{c}_avg_{name}", pa.array(value / np.maximum(n, 1), mask=n == 0))
+        return found
+
+    columns = [f"{c}_avg_{name}" for _, c in sensors for name in seconds]
+    found = blocks.groupBy("room", "block").applyInArrow(average, ", ".join(["room string", "at long", *[f"{c} double" for c in columns]]))
+    return found.select("room", F.timestamp_seconds("at").alias("time"), *columns)
+
+
+def sums_between(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The sum of ``values[first:last]`` for each pair, added up anew so that nothing cancels out."""
+    if not len(first):
+        return np.zeros(0)
+    pairs = np.column_stack([first, last]).ravel()
+    return np.where(first < last, np.add.reduceat(np.append(values, 0.0), pairs)[::2], 0.0)

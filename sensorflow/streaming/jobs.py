@@ -141,6 +141,25 @@ def model_routes(records: DataFrame, model: PipelineModel, keep: Sequence[str] =
     return msg.route(model_predictions(records, model), keep=keep)
 
 
+#: What a versioned prediction's message holds, in order.
+VERSIONED = "partition int, offset bigint, model_version int, probability double, prediction double"
+
+
+def versioned_routes(records: DataFrame, model: PipelineModel, version: int) -> DataFrame:
+    """Route each scorable message by the model's prediction, in a message that names it and the model's version.
+
+    No state depends on the model, so a query that was stopped can go on with another one on
+    the same checkpoint, and every message is scored by one of them.
+    """
+    scored = model_predictions(records, model).withColumn("model_version", F.lit(version))
+    return msg.route(scored, payload=("partition", "offset", "model_version", "probability", "prediction"))
+
+
+def read_versioned(spark: SparkSession, sink: str) -> DataFrame:
+    """The predictions that :func:`versioned_routes` sent to both topics."""
+    return read_topic_sink(spark, sink).select(F.from_csv("value", VERSIONED).alias("row")).select("row.*")
+
+
 def read_topic_sink(spark: SparkSession, sink: str) -> DataFrame:
     """Rows a topic-partitioned file sink committed, as ``(topic, value)``."""
     return spark.read.parquet(sink).select("topic", "value")

@@ -19,6 +19,7 @@ _MODULES = [
     "sensorflow.plans.splits",
     "sensorflow.plans.model",
     "sensorflow.plans.messages",
+    "sensorflow.plans.comparisons",
     "sensorflow.streaming.plans",
 ]
 
