@@ -107,7 +107,7 @@ def test_trends_help_where_the_label_follows_them(spark):
 def test_trend_report(spark):
     ranked = splits.time_percent_rank(spark, tables(SF)).where("label is not null")
     ranked = ranked.where(occupancy.usable(ranked))
-    n_train, n = ranked.agg(F.count_if("rank <= 0.8"), F.count("*")).first()
+    n_train, n = ranked.agg(F.count_if(F.col("rank") <= 0.8), F.count(F.lit(1))).first()
     rows = comparisons.train_trend_model(spark, tables(SF)).collect()
     assert [tuple(r)[:3] for r in rows] == [("present", n_train, n - n_train), ("trend", n_train, n - n_train)]
     assert all(0 <= r["auc"] <= 1 for r in rows)
