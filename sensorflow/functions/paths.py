@@ -14,49 +14,56 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PARTITIONED = "/room=([^/]*)/sensor=([^/]*)/[^/]*$"
 #: The folder name that Spark gives to NULL.
 _NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _file_name(path: Column) -> Column:
-    return F.substring_index(path, "/", -1)
+def _last(path: Column, parts: int) -> Column:
+    # substring_index cuts at separators without building arrays or running a regex.
+    return F.substring_index(path, "/", -parts)
 
 
-def _parent(path: Column) -> Column:
-    # substring_index cuts at separators without building arrays or running a regex;
-    # a path without a separator has no parent folder.
-    return F.when(F.instr(path, "/") > 0, F.substring_index(F.substring_index(path, "/", -2), "/", 1))
+def _folder(path: Column, level: int) -> Column:
+    """The folder ``level`` steps above the file; the first part of a shorter path."""
+    return F.substring_index(_last(path, level + 1), "/", 1)
 
 
-def _by_layout(path: Column, group: int, raw: Column) -> Column:
-    """What a partitioned folder names, or ``raw`` for a file of the export layout."""
-    named = F.regexp_extract(path, _PARTITIONED, group)
-    value = F.when(named != _NO_NAME, F.try_url_decode(F.replace(named, F.lit("+"), F.lit("%2B"))))
-    # The plain search spares most paths the regular expression.
-    return F.when(path.contains("/sensor=") & path.rlike(_PARTITIONED), value).otherwise(raw)
+def _decoded(text: Column) -> Column:
+    """Percent-encoded text as plain text.
+
+    A literal ``+`` is escaped first, because URL decoding would otherwise turn it into a
+    space.  Most texts have nothing to decode, and decoding each row costs more than reading it.
+    """
+    return F.when(text.contains("%"), F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+
+
+def _by_layout(path: Column, level: int, key: str, raw: Column) -> Column:
+    """What the folder ``<key>=<name>`` names, or ``raw`` for a file of the export layout."""
+    # The plain search spares most paths the cuts.
+    partitioned = path.contains("/sensor=") & _last(path, 2).startswith("sensor=") & _last(path, 3).startswith("room=")
+    named = F.substr(_folder(path, level), F.lit(len(key) + 2))
+    return F.when(partitioned, F.when(named != _NO_NAME, _decoded(named))).otherwise(raw)
 
 
 def room_from_path(path: Column | str) -> Column:
     """The name of the file's parent directory, or the room of a partitioned folder."""
     col = F.col(path) if isinstance(path, str) else path
-    return _by_layout(col, 1, _parent(col))
+    # A path without a separator has no parent folder.
+    return _by_layout(col, 2, "room", F.when(F.instr(col, "/") > 0, _folder(col, 1)))
 
 
 def sensor_from_path(path: Column | str) -> Column:
     """The file name with one trailing ``.csv`` removed, or the sensor of a partitioned folder."""
     col = F.col(path) if isinstance(path, str) else path
-    name = _file_name(col)
+    name = _last(col, 1)
     stem = F.substring(name, F.lit(1), F.length(name) - F.lit(4))
-    return _by_layout(col, 2, F.when(name.endswith(".csv"), stem).otherwise(name))
+    return _by_layout(col, 1, "sensor", F.when(col.endswith(".csv"), stem).otherwise(name))
 
 
 def decode_file_uri(uri: Column | str) -> Column:
     """A reader's percent-encoded file URI as a plain path.
 
-    ``_metadata.file_path`` is a URI such as ``file:/data/a%20b/co2.csv``.  A literal
-    ``+`` is escaped first, because URL decoding would otherwise turn it into a space.
+    ``_metadata.file_path`` is a URI such as ``file:/data/a%20b/co2.csv``.
     """
-    col = F.col(uri) if isinstance(uri, str) else uri
-    plain = F.try_url_decode(F.replace(col, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(plain, r"^file:(//)?", "")
+    plain = _decoded(F.col(uri) if isinstance(uri, str) else uri)
+    return F.when(plain.startswith("file://"), F.substr(plain, F.lit(8))).when(plain.startswith("file:"), F.substr(plain, F.lit(6))).otherwise(plain)

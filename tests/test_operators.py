@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorflow.functions.paths import room_from_path, sensor_from_path
+from sensorflow.functions.paths import decode_file_uri, room_from_path, sensor_from_path
 from sensorflow.functions.predicates import occupancy_label
 from sensorflow.operators import messages as msg
 from sensorflow.operators import profile, splits
@@ -63,6 +63,35 @@ def test_path_identity_keeps_names(spark):
     ]
 
 
+def test_path_identity_of_partitioned_folders(spark):
+    cases = {
+        "/x/room=007/sensor=co2/part-0.csv": ("007", "co2"),
+        "/x/room=a%2Fb+c/sensor=50%25/part-0.csv": ("a/b+c", "50%"),
+        "/x/room=__HIVE_DEFAULT_PARTITION__/sensor=pir/part-0.csv": (None, "pir"),
+        "/x/room=/sensor=/part-0.csv": ("", ""),
+        "/x/room=1/sensor=co2/old/pir.csv": ("old", "pir"),
+        "/x/hall=1/sensor=co2/pir.csv": ("sensor=co2", "pir"),
+        "/x/room=1/sensor=co2.csv": ("room=1", "sensor=co2"),
+        "pir.csv": (None, "pir"),
+        "": (None, ""),
+        None: (None, None),
+    }
+    df = spark.createDataFrame([(p,) for p in cases], "p string")
+    assert {r["p"]: tuple(r)[1:] for r in df.select("p", room_from_path("p"), sensor_from_path("p")).collect()} == cases
+
+
+def test_file_uris_are_plain_paths(spark):
+    cases = {
+        "file:/a%20b/c+d.csv": "/a b/c+d.csv",
+        "file:///a/b.csv": "/a/b.csv",
+        "hdfs://host/a%25/b.csv": "hdfs://host/a%/b.csv",
+        "/a/file:/b.csv": "/a/file:/b.csv",
+        None: None,
+    }
+    df = spark.createDataFrame([(u,) for u in cases], "u string")
+    assert {r["u"]: r["plain"] for r in df.select("u", decode_file_uri("u").alias("plain")).collect()} == cases
+
+
 def test_long_readings_keep_every_line(spark):
     raw = spark.createDataFrame(
         [("/d/A/co2.csv", 1, 1.0), ("/d/A/co2.csv", 1, 1.0), ("/d/A/co2.csv", None, float("nan")),
