@@ -93,7 +93,18 @@ def test_packing_places_every_piece_once(spark, docs):
     assert len(places) <= 1.02 * sum(r["length"] for r in pieces) / capacity + 1  # no packing can use fewer than the total over the capacity
 
 
-def test_near_texts_equal_brute_force(spark, docs):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def joins(request, spark, monkeypatch):
+    """Runs a test with its bounded tables broadcast, and again as if they were too large for that."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(near_texts, "BROADCAST_IDS", 0)
+        monkeypatch.setattr(passages, "BROADCAST_ANCHORS", 0)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_near_texts_equal_brute_force(spark, docs, joins):
     sets = {}
     for r in docs.collect():
         words = words_of(re.sub("[A-Z]+", lambda m: m[0].lower(), r["text"] or ""))
@@ -168,7 +179,7 @@ def test_many_languages_fit_in_bounded_memory():
     assert len(model.languages) == 200
 
 
-def test_passages_equal_brute_force(spark, docs):
+def test_passages_equal_brute_force(spark, docs, joins):
     seen, expected = {}, {}
     texts = {r["doc_id"]: words_of(r["text"]) for r in docs.collect()}
     for i, words in sorted(texts.items()):
