@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Frees a query's shuffle files when it ends, not when the garbage collector finds them.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SAFE = re.compile(r"[^A-Za-z0-9_.-]+")
 
 
@@ -61,7 +63,14 @@ def written(df: DataFrame, *name: str) -> DataFrame:
     """``df`` written once to a new folder under the shared one and read back.
 
     All that is built on the result reads the same rows, and none of it runs ``df`` again.
+    So the shuffle files of the write are freed at once, and a job of many steps needs disk
+    for one step at a time.
     """
-    path = new_path(df.sparkSession, *name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path, before = new_path(spark, *name), spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.parquet(path)
