@@ -7,6 +7,8 @@ restarts where it left off.  Sinks:
 * routed predictions: ``(topic, value)`` rows in one write per micro-batch, to Kafka
   (which routes each row by its ``topic``) or, without a broker, to a Parquet file
   sink partitioned by topic; the file sink commits each micro-batch exactly once;
+* messages made by a batch job from each micro-batch: ``(topic, value)`` rows under
+  ``<sink>/batch_id=<id>``, or Kafka;
 * running counts: every micro-batch's updated rows are written under
   ``<path>/batch_id=<id>`` (a retried batch overwrites its own folder) and
   :func:`read_changelog` keeps the latest row of each key.
@@ -17,7 +19,9 @@ runs and restarts are driven; without it the query runs until stopped.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +34,7 @@ from sensorflow.operators.readings import split_validated, to_long_readings, val
 from sensorflow.schemas import ALIGNED_SENSORS, INPUT_TOPIC, LONG_COLUMNS, MESSAGE_FIELDS
 from sensorflow.sources.sensor_files import read_sensor_files_stream
 from sensorflow.sources.topics import read_topic_stream
+from sensorflow.streaming import observations
 
 _KEEP = ("partition", "offset")
 
@@ -87,12 +92,26 @@ def parse_to_table(records: DataFrame, sink: str, checkpoint: str, available_now
     return _finish(query, available_now)
 
 
-def write_routes(routes: DataFrame, checkpoint: str, *, sink: str | None = None, servers: str | None = None,
+class Batchwise(NamedTuple):
+    """Rows made from each micro-batch of a stream by a batch job.
+
+    ``rows_of`` gets the batch, its number and a folder beside the query's checkpoint, in which
+    it may keep what later batches need.  A batch that failed comes again with its number.
+    """
+
+    stream: DataFrame
+    rows_of: Callable[[DataFrame, int, str], DataFrame]
+
+
+def write_routes(routes: DataFrame | Batchwise, checkpoint: str, *, sink: str | None = None, servers: str | None = None,
                  available_now: bool = True, interval: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Write ``(topic, value)`` rows once per micro-batch to Kafka or a topic-partitioned sink.
 
-    ``state_partitions`` sizes the state of a stateful query, as in :func:`write_changelog`.
+    ``state_partitions`` sizes the state of a stateful query, as in :func:`write_changelog`;
+    :class:`Batchwise` rows have none.
     """
+    if isinstance(routes, Batchwise):
+        return _write_batchwise(routes, checkpoint, sink, servers, available_now, interval)
     rows = routes.select("topic", "value")
     writer = _writer(rows, checkpoint, available_now, interval=interval)
     if servers is not None:
@@ -102,6 +121,20 @@ def write_routes(routes: DataFrame, checkpoint: str, *, sink: str | None = None,
     return _finish(_start(writer, routes.sparkSession, state_partitions, sink), available_now)
 
 
+def _write_batchwise(routes: Batchwise, checkpoint: str, sink: str | None, servers: str | None, available_now: bool,
+                     interval: str | None) -> StreamingQuery:
+    """A batch that comes again replaces its folder of the sink; Kafka may get its messages twice."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = routes.rows_of(batch, batch_id, f"{checkpoint}/memory").select("topic", "value")
+        if servers is not None:
+            rows.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+        else:
+            rows.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    return _finish(_writer(routes.stream, checkpoint, available_now, interval=interval).foreachBatch(write).start(), available_now)
+
+
 def write_routes_each(routes: DataFrame, checkpoint: str, writers: dict, available_now: bool = True,
                       interval: str | None = None) -> StreamingQuery:
     """Route each micro-batch to unlike sinks: ``writers`` maps a topic to a function
@@ -215,21 +248,22 @@ def hourly_counts(records: DataFrame, window: str = "1 hour") -> DataFrame:
     ).select("room", F.col("w.start").alias("hour_start"), "n_messages")
 
 
-def live_observations(readings: Mapping[str, DataFrame]) -> DataFrame:
+def live_observations(readings: Mapping[str, DataFrame]) -> Batchwise:
     """``(topic, value)`` messages of room observations, from a stream of long readings for each sensor.
 
     Every room and second at which all measurements have a usable reading gives a message
-    for each distinct combination of their values.  Readings meet in checkpointed state
-    whatever order they arrive in, and nothing is too late: there is no watermark.  The
-    state holds each distinct reading; keep it in the RocksDB state store for long series.
+    for each distinct combination of their values.  Readings meet whatever order they arrive
+    in, and nothing is too late: there is no watermark.  What has arrived is kept in files, not
+    in a state store, which would hold each reading several times and in memory.
     """
-    found = None
-    for sensor, column in ALIGNED_SENSORS[1:]:
-        accepted, _ = split_validated(validate_readings(readings[sensor]))
-        rows = accepted.where((F.col("sensor") == F.lit(sensor)) & F.col("room").isNotNull())
-        rows = rows.select("room", "time", F.col("value").alias(column)).dropDuplicates(["room", "time", column])
-        found = rows if found is None else found.join(rows, ["room", "time"])
-    return msg.publish_rows(found.select(*MESSAGE_FIELDS)).select(F.lit(INPUT_TOPIC).alias("topic"), "value")
+    # Names are compared once the readings are kept: until then each look at one cuts it out of its file's path anew.
+    streams = [split_validated(validate_readings(readings[sensor]))[0] for sensor, _ in observations.MEASURED]
+
+    def messages(batch: DataFrame, batch_id: int, memory: str) -> DataFrame:
+        rows = observations.new_observations(batch, batch_id, memory)
+        return msg.publish_rows(rows).select(F.lit(INPUT_TOPIC).alias("topic"), "value")
+
+    return Batchwise(reduce(DataFrame.unionByName, streams), messages)
 
 
 def sensor_streams(spark: SparkSession, root: str, files: str = "*/{sensor}.csv", **options) -> dict[str, DataFrame]:
