@@ -78,7 +78,7 @@ def compare_features(rows: DataFrame, variants: Mapping[str, Features]) -> Compa
     auc, models = {}, {}
     with cached(rows):
         if size[splits.TRAIN]:
-            fit = lambda v: occupancy.train(splits.side(rows, splits.TRAIN), v.numeric, v.room, seed=SEED)
+            fit = lambda v: occupancy.train(splits.side(rows, splits.TRAIN), v.numeric, v.room)
             with ThreadPool(model_jobs.AT_ONCE) as pool:
                 models = dict(zip(variants, pool.map(inheritable_thread_target(spark)(fit), variants.values(), chunksize=1)))
         if len(counts) == 4:
@@ -159,7 +159,7 @@ def retrain_occupancy_model(spark: SparkSession, tables_dir: str, shares: tuple[
     paths, scored = {}, []
     with cached(rows):
         for version, share in enumerate(shares, 1):
-            fitted = occupancy.train(rows.where(F.col("rank") <= share), seed=SEED)
+            fitted = occupancy.train(rows.where(F.col("rank") <= share))
             paths[version] = new_path(spark, "models", f"occupancy_version_{version}")
             occupancy.save(fitted, paths[version])
             scored.append(occupancy.score(fitted, test).select(F.lit(version).alias("version"), "label", "raw_score"))

@@ -42,7 +42,7 @@ def _fit_and_save(spark: SparkSession, tables_dir: str, kind: str) -> tuple[Pipe
     test = splits.side(split, splits.TEST).where(F.col("label").isNotNull())
     # Boosting passes over the training rows many times: keep them in memory meanwhile.
     with cached(train):
-        fitted = occupancy.train(train, seed=SEED)
+        fitted = occupancy.train(train)
     path = new_path(spark, "models", f"occupancy_{kind}")
     occupancy.save(fitted, path)
     _MODELS[spark.sparkContext.applicationId, tables_dir.rstrip("/"), kind] = (source, path, fitted)
@@ -222,7 +222,7 @@ def forecast_room_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = F.lit(None).cast("double").alias("auc")
     if n_train:
         with cached(train):
-            fitted = occupancy.train(train, (*MEASUREMENTS, "hour"), label="target", seed=SEED)
+            fitted = occupancy.train(train, (*MEASUREMENTS, "hour"), label="target")
         occupancy.save(fitted, new_path(spark, "models", "occupancy_forecast"))
         scored = F.lit(exact_auc(occupancy.score(fitted, test), "raw_score", "target").first()["auc"]).cast("double").alias("auc")
     n_test = (F.col("n_pos") + F.col("n_neg")).alias("n_test")
@@ -254,7 +254,7 @@ def tune_occupancy_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def scored(task: tuple[int, int]) -> DataFrame:
         depth, fold = task
-        fitted = occupancy.train(rows.where(F.col("fold") != fold), seed=SEED, maxDepth=depth)
+        fitted = occupancy.train(rows.where(F.col("fold") != fold), depth=depth)
         test = occupancy.score(fitted, rows.where(F.col("fold") == fold))
         return test.select(F.lit(depth).alias("max_depth"), "fold", "label", "raw_score")
 
@@ -268,6 +268,6 @@ def tune_occupancy_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         mean = {d: sum(auc[d, f] for f in usable) / len(usable) for d in DEPTHS} if usable else {}
         chosen = max(DEPTHS, key=lambda d: (mean[d], -d)) if usable else DEFAULT_DEPTH
         if counts:
-            occupancy.save(occupancy.train(rows, seed=SEED, maxDepth=chosen), new_path(spark, "models", "occupancy_tuned"))
+            occupancy.save(occupancy.train(rows, depth=chosen), new_path(spark, "models", "occupancy_tuned"))
     report = [(d, f, sum(size(f, False)), sum(size(f, True)), auc.get((d, f)), d == chosen) for d in DEPTHS for f in range(FOLDS)]
     return spark.createDataFrame(report, "max_depth int, fold int, n_train long, n_test long, auc double, chosen boolean")
