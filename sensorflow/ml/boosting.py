@@ -27,6 +27,8 @@ from sensorflow.operators.columns import cached
 
 #: Rows that a task holds at a time, and the fewest that are worth a task of their own.
 BLOCK_ROWS, TASK_ROWS = 200_000, 40_000
+#: Rows that place the cut points between bins.
+CUT_ROWS = 10_000
 #: Sums that are added up by one task.
 TASK_SUMS = 1_000_000
 #: A smaller fall of the variance comes from rounding.
@@ -63,28 +65,34 @@ class Split(NamedTuple):
     right: float = 0.0
 
 
-def _few_values(batches: Iterator[pd.DataFrame], limit: int) -> Iterator[pd.DataFrame]:
-    """Each column's distinct values in a partition, or ``limit`` of them if there are more."""
-    seen: dict[int, np.ndarray] = {}
-    for rows in batches:
-        for i, c in enumerate(rows):
-            if len(seen.get(i, ())) < limit:
-                seen[i] = np.union1d(seen.get(i, np.array([])), rows[c].to_numpy(float))[:limit]
-    for i, values in seen.items():
-        yield pd.DataFrame({"i": i, "value": values})
-
+def _cuts(numbers: np.ndarray, bins: int) -> np.ndarray:
+    """Up to ``bins - 1`` points between the values of ``numbers``, after about equal shares of them.
 
-def cut_points(rows: DataFrame, columns: Sequence[str], bins: int) -> list[np.ndarray]:
-    """For each column, up to ``bins - 1`` values that part its rows into bins of about equal size.
-
-    A column with no more than ``bins`` different values has a bin for each.
+    After a value that fills several bins the next points follow closely, until all are used.
+    """
+    values, counts = np.unique(numbers, return_counts=True)
+    with np.errstate(invalid="ignore"):
+        between = (values[:-1] + values[1:]) / 2
+    between = np.where(np.isfinite(between), between, values[:-1])
+    if len(between) < bins:
+        return between
+    share, reached, found = len(numbers) / bins, np.cumsum(counts), []
+    for i, point in enumerate(between):
+        wanted = share * (len(found) + 1)
+        if abs(reached[i] - wanted) < abs(reached[i + 1] - wanted):
+            found.append(point)
+    return np.array(found)
+
+
+def cut_points(rows: DataFrame, columns: Sequence[str], bins: int, seed: int = 142) -> list[np.ndarray]:
+    """The points that part each column into bins, by all rows or, as in Spark's own tree learner, about ``CUT_ROWS`` of them.
+
+    All rows are then put into these bins.
     """
-    shares = [i / bins for i in range(1, bins)]
-    numbers = rows.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(columns)])
-    found = numbers.agg(*[F.percentile_approx(c, shares, 10_000) for c in numbers.columns]).first()
-    values = numbers.mapInPandas(lambda b: _few_values(b, bins + 1), "i int, value double").groupBy("i").agg(F.collect_set("value").alias("values"))
-    few = {r["i"]: sorted(r["values"])[:-1] for r in values.where(F.size("values") <= bins).collect()}
-    return [np.unique(few.get(i, found[i] or [])) for i in range(len(columns))]
+    numbers, n = rows.select(*[F.col(c).cast("double") for c in columns]), rows.count()
+    some = numbers.sample(CUT_ROWS / n, seed) if n > CUT_ROWS else numbers
+    found = np.array(some.collect(), float).reshape(-1, len(columns))
+    return [_cuts(x, bins) for x in found.T]
 
 
 def _binned(batches: Iterator[pd.DataFrame], cuts: Sequence[np.ndarray]) -> Iterator[pd.DataFrame]:
@@ -167,8 +175,9 @@ def _grow(blocks: RDD, depth: int, widths: Sequence[int], asked: int) -> Tree:
     tree = Tree(np.full(size, -1), np.zeros(size, "int64"), np.zeros(size))
     for level in range(depth):
         sums = blocks.mapPartitions(lambda b: _sums(b, tree, level, widths))
-        tasks = min(2**level, 1 + 2**level * sum(widths) * blocks.getNumPartitions() // TASK_SUMS)
-        splits = sums.reduceByKey(np.add, tasks).mapValues(lambda s: _best_split(s, widths, asked)).collect()
+        if (parts := blocks.getNumPartitions()) > 1:
+            sums = sums.reduceByKey(np.add, min(2**level, 1 + 2**level * sum(widths) * parts // TASK_SUMS))
+        splits = sums.mapValues(lambda s: _best_split(s, widths, asked)).collect()
         for node, split in splits:
             tree.feature[node], tree.cut[node], tree.value[node] = split.feature, split.cut, split.value
             if split.feature >= 0:

@@ -25,7 +25,7 @@ def measured(spark, n: int, rooms: int):
 
 @pytest.mark.parametrize("depth", [2, 5])
 def test_scores_equal_those_of_one_hot_trees(spark, depth):
-    rows = measured(spark, 6000, 7).cache()
+    rows = measured(spark, 6000, 7).withColumn(MEASUREMENTS[1], F.pmod(F.xxhash64("id"), F.lit(997)) * F.col(MEASUREMENTS[3]) / 7).cache()
     ours = occupancy.score(occupancy.train(rows, depth=depth), rows).select("id", "raw_score", "probability")
     stages = [*occupancy.feature_stages(occupancy.fit_room_indexer(rows)), GBTClassifier(featuresCol=occupancy.FEATURES, labelCol="label", maxDepth=depth)]
     theirs = Pipeline(stages=stages).fit(rows).transform(rows)
