@@ -40,7 +40,7 @@ def _fit_and_save(spark: SparkSession, tables_dir: str, kind: str) -> tuple[Pipe
     split = spark.read.parquet(source)
     train = splits.side(split, splits.TRAIN).where(F.col("label").isNotNull())
     test = splits.side(split, splits.TEST).where(F.col("label").isNotNull())
-    # Boosting passes over the training rows many times: keep them in memory meanwhile.
+    # The fit reads the training rows several times: keep them in memory meanwhile.
     with cached(train):
         fitted = occupancy.train(train)
     path = new_path(spark, "models", f"occupancy_{kind}")
