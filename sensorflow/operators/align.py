@@ -8,15 +8,15 @@ two CO2 readings at one key give four rows, exactly as chained inner joins would
 Strategies
 ----------
 ``group`` (default)
-    Identical readings of a key are first counted, not listed: (room, time, sensor,
-    value) is aggregated with a map-side combine, so copies of a line collapse before
-    any shuffle, however many there are.  Each (room, time) then gathers its distinct
-    values per sensor with their counts (a list bounded by the distinct values of one
-    room in one second), keys missing a sensor are dropped, the lists are expanded
-    into their distinct combinations, and each combination is repeated by the product
+    Copies of a reading are counted, not listed, in short runs before the shuffle (see
+    :func:`~sensorflow.operators.columns.count_copies`).  Readings of one (room, time) then meet,
+    and most are dropped there, as their instant lacks a sensor.  Only of the others are
+    the distinct values listed per sensor with their counts (a list bounded by the distinct
+    values of one room in one second).  The lists are expanded into their distinct
+    combinations, and each combination is repeated by the product
     of its counts, in pieces of at most ``PIECE`` rows so that no repeat is ever held
-    in memory whole.  The raw table is scanned once; hashing on time as well as room
-    spreads a room that holds a large share of the rows over every partition.
+    in memory whole.  The raw table is scanned and shuffled once; hashing on time as well as
+    room spreads a room that holds a large share of the rows over every partition.
 ``join``
     Four chained inner equi-joins of per-sensor slices.  Catalyst pushes each slice's
     sensor filter into its own scan, so this reads and shuffles the table once per
@@ -30,9 +30,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorflow.operators.columns import count_copies
 from sensorflow.operators.readings import sensor_slice
 from sensorflow.schemas import ALIGNED_SENSORS, KEYS
 
@@ -49,11 +50,12 @@ def align_sensors(
     """Wide rows ``(<value columns...>, time, room)`` for instants where all sensors reported."""
     keys = list(keys)
     names = [s for s, _ in sensors]
-    usable = long_readings.where(
-        F.col("sensor").isin(names) & F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull()
-    ).select(*keys, "sensor", "value")
+    known = F.col("sensor").isin(names) & F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull()
+    readings = long_readings.select(*keys, "sensor", "value")
+    usable = readings.where(known)
     if strategy == "group":
-        out = _align_by_group(usable, sensors, keys)
+        # Tested after the count: before it, each look at a name would cut it out of its file's path anew.
+        out = _align_by_group(count_copies(readings).where(known), sensors, keys)
     elif strategy == "join":
         out = _align_by_join(usable, sensors, keys)
     elif strategy == "aggregate":
@@ -63,20 +65,20 @@ def align_sensors(
     return out.select(*[c for _, c in sensors], keys[1], keys[0])
 
 
-def _align_by_group(usable: DataFrame, sensors, keys) -> DataFrame:
-    counted = usable.groupBy(*keys, "sensor", "value").agg(F.count(F.lit(1)).alias("n"))
+def _align_by_group(copies: DataFrame, sensors, keys) -> DataFrame:
+    bits = {s: 1 << i for i, s in enumerate(dict.fromkeys(s for s, _ in sensors))}
+    bit = F.coalesce(*[F.when(F.col("sensor") == F.lit(s), F.lit(b)) for s, b in bits.items()])
+    # Time comes first, as numbers are sorted faster than names.
+    instant = Window.partitionBy(*reversed(keys))
+    marked = copies.select(*keys, "value", "n", bit.alias("bit")).withColumn("seen", F.bit_or("bit").over(instant))
+    complete = marked.where(F.col("seen") == F.lit(sum(bits.values())))
+    counted = complete.groupBy(*keys, "bit", "value").agg(F.sum("n").alias("n"))
     # A struct keeps a NULL value in the list; n is how many readings carried it.
     lists = [
-        F.collect_list(
-            F.when(F.col("sensor") == F.lit(s), F.struct(F.col("value").alias("v"), F.col("n").alias("n")))
-        ).alias(c)
+        F.collect_list(F.when(F.col("bit") == F.lit(bits[s]), F.struct(F.col("value").alias("v"), F.col("n").alias("n")))).alias(c)
         for s, c in sensors
     ]
-    grouped = counted.groupBy(*keys).agg(*lists)
-    complete = F.lit(True)
-    for _, c in sensors:
-        complete = complete & (F.size(c) > 0)
-    combos = grouped.where(complete)
+    combos = counted.groupBy(*keys).agg(*lists)
     copies = F.lit(1).cast("long")
     for _, c in sensors:
         combos = combos.withColumn(c, F.explode(c))

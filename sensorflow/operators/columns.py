@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def mask_columns(df: DataFrame, columns: Sequence[str], fill=None) -> DataFrame:
@@ -39,3 +41,21 @@ def repeat_rows(df: DataFrame, count: str, piece: int = 100_000) -> DataFrame:
     cut = df.where(F.col(count) > 0).withColumn("__piece", F.explode(pieces))
     here = F.least(F.lit(piece).cast("long"), F.col(count) - F.col("__piece") * F.lit(piece)).cast("int")
     return cut.withColumn("__copy", F.explode(F.array_repeat(F.lit(True), here))).drop(count, "__piece", "__copy")
+
+
+def count_copies(rows: DataFrame, name: str = "n") -> DataFrame:
+    """``rows`` with each run of copies shortened to one row and their number in the column ``name``.
+
+    Equal rows are counted within one Arrow batch at a time.  A row that is stored very often
+    is so cut down before a shuffle, in memory that does not grow with the rows of a task, as a
+    map-side aggregation's does.  What is left must still be added up by its values.
+    """
+    columns = rows.columns
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = pa.Table.from_batches([batch]).group_by(columns, use_threads=False).aggregate([([], "count_all")])
+            yield from counted.select([*columns, "count_all"]).rename_columns([*columns, name]).to_batches()
+
+    fields = [T.StructField(f.name, f.dataType) for f in rows.schema.fields]
+    return rows.mapInArrow(count, T.StructType([*fields, T.StructField(name, T.LongType())]))
