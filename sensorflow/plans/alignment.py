@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorflow.operators.columns import count_copies
 from sensorflow.operators.labels import with_label
 from sensorflow.operators.nearby import align_latest
 from sensorflow.operators.profile import preview, row_count
@@ -48,15 +49,21 @@ def duplicate_reading_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     Such keys multiply aligned rows.  Distinct values ignore NULL and treat every NaN
     as one value.
     """
-    long = stages.long_readings(spark, tables_dir).where(
-        F.col("room").isNotNull() & F.col("sensor").isNotNull() & F.col("time").isNotNull()
-    )
+    return repeated_keys(stages.long_readings(spark, tables_dir))
+
+
+def repeated_keys(long: DataFrame) -> DataFrame:
+    """``room, sensor, time, n_rows, n_values`` of the keys that several of the long readings share.
+
+    Readings are shuffled once, without a table of all keys in memory: those of one key are
+    sorted next to each other, and only repeated keys are grouped.
+    """
     keys = ["room", "sensor", "time"]
-    return (
-        long.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("value").alias("n_values"))
-        .where(F.col("n_rows") > 1)
-    )
+    known = F.col("room").isNotNull() & F.col("sensor").isNotNull() & F.col("time").isNotNull()
+    copies = count_copies(long.select(*keys, "value")).where(known)
+    same_key = Window.partitionBy("time", "room", "sensor")
+    repeated = copies.withColumn("n_rows", F.sum("n").over(same_key)).where(F.col("n_rows") > 1)
+    return repeated.groupBy(*keys, "n_rows").agg(F.count_distinct("value").alias("n_values"))
 
 
 def _key_sensor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
 from sensorflow.operators.align import align_sensors
 from sensorflow.operators.columns import count_copies
+from sensorflow.plans.alignment import repeated_keys
 from sensorflow.schemas import ALIGNED_SENSORS
 
 START = datetime(2025, 1, 6, tzinfo=timezone.utc)
@@ -26,6 +28,16 @@ def test_alignment_shuffles_readings_once(spark):
     assert sorted(r["time"].second for r in out.collect()) == [0, 0, 2]
 
 
+def test_repeated_keys_shuffle_readings_once(spark):
+    nan = math.nan
+    values = {0: [1.0], 1: [1.0, 1.0], 2: [1.0, 2.0, None], 3: [nan, nan, 3.0], 4: [None, None], 5: [0.0, -0.0]}
+    rows = [(START + timedelta(seconds=t), v, "A", "co2") for t, vs in values.items() for v in vs]
+    rows += [(None, 1.0, "A", "co2")] * 2 + [(START, 1.0, None, "co2")] * 2
+    out = repeated_keys(spark.createDataFrame(rows, LONG).repartition(3))
+    assert {r["time"].second: (r["n_rows"], r["n_values"]) for r in out.collect()} == {1: (2, 1), 2: (3, 2), 3: (3, 2), 4: (2, 0), 5: (2, 1)}
+    assert shuffles(repeated_keys(spark.createDataFrame(rows, LONG))) == 1
+
+
 def test_copies_are_counted_before_they_move(spark):
     rows = spark.range(0, 50_000, 1, 1).select((F.col("id") % 2).alias("x"), F.lit(None).cast("double").alias("y"))
     counted = count_copies(rows).collect()
