@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorflow.operators.columns import count_copies
 from sensorflow.operators.nearby import with_spikes
 from sensorflow.plans import stages
 from sensorflow.schemas import ALIGNED_SENSORS, LONG_COLUMNS
@@ -14,28 +15,38 @@ from sensorflow.session import new_path
 def file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor file: lines, unreadable times, blank and NaN readings, repeats, conflicts.
 
-    Three aggregation levels, each over fewer rows than the last: distinct
-    (file, epoch, reading) lines, then (file, epoch), then file.  Exact repeats
-    collapse map-side at the first level, so a file full of copies of one line costs
-    no more than a clean one.  NULL equals NULL and NaN equals NaN when lines are
-    compared, as Spark groups them.
+    NULL equals NULL and NaN equals NaN when lines are compared, as Spark groups them.
     """
-    raw = stages.raw_lines(spark, tables_dir)
-    lines = raw.groupBy("file_path", "epoch", "reading").agg(F.count(F.lit(1)).alias("n"))
-    per_epoch = lines.groupBy("file_path", "epoch").agg(
-        F.sum("n").alias("n"),
-        F.count(F.lit(1)).alias("n_distinct"),
-        F.count("reading").alias("n_readings"),
-        F.sum(F.when(F.col("reading").isNull(), F.col("n")).otherwise(0)).alias("n_null_reading"),
-        F.sum(F.when(F.isnan("reading"), F.col("n")).otherwise(0)).alias("n_nan_reading"),
+    return file_quality(stages.raw_lines(spark, tables_dir))
+
+
+def file_quality(raw: DataFrame) -> DataFrame:
+    """:func:`file_quality_report` of raw lines.
+
+    Copies are counted in short runs before the shuffle, so a file full of copies of one
+    line costs no more than a clean one.  The lines of one file and epoch are then sorted by
+    reading, where each new value follows another, so that no task keeps a table of all lines.
+    """
+    # Lines without an epoch cannot conflict: they are spread by reading, as a file may have many.
+    lines = count_copies(raw).withColumn("apart", F.when(F.col("epoch").isNull(), F.col("reading")))
+    by_reading = Window.partitionBy("epoch", "file_path", "apart").orderBy("reading")
+    before = F.lag("reading").over(by_reading)
+    is_new = (F.row_number().over(by_reading) == 1) | ~F.col("reading").eqNullSafe(before)
+    least = F.min("reading").over(by_reading.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = lines.select(
+        "file_path", "epoch", "reading", "n",
+        is_new.alias("is_new"),
+        # The second value of an epoch, of which there is one however many follow.
+        (F.col("epoch").isNotNull() & is_new & (before == least)).alias("is_second"),
     )
-    return per_epoch.groupBy("file_path").agg(
+    lines_where = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0)).cast("long")
+    return marked.groupBy("file_path").agg(
         F.sum("n").cast("long").alias("n_lines"),
-        F.sum(F.when(F.col("epoch").isNull(), F.col("n")).otherwise(0)).cast("long").alias("n_null_epoch"),
-        F.sum("n_null_reading").cast("long").alias("n_null_reading"),
-        F.sum("n_nan_reading").cast("long").alias("n_nan_reading"),
-        (F.sum("n") - F.sum("n_distinct")).cast("long").alias("n_repeated"),
-        F.count_if(F.col("epoch").isNotNull() & (F.col("n_readings") > 1)).alias("n_conflicting"),
+        lines_where(F.col("epoch").isNull()).alias("n_null_epoch"),
+        lines_where(F.col("reading").isNull()).alias("n_null_reading"),
+        lines_where(F.isnan("reading")).alias("n_nan_reading"),
+        (F.sum("n") - F.count_if("is_new")).cast("long").alias("n_repeated"),
+        F.count_if("is_second").alias("n_conflicting"),
         F.min("epoch").alias("first_epoch"),
         F.max("epoch").alias("last_epoch"),
     )
