@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators.columns import cached
 
-#: Rows that a task holds at a time, and the fewest that are worth a task of their own.
-BLOCK_ROWS, TASK_ROWS = 200_000, 40_000
+#: Rows that a task holds at a time, the fewest that are worth a task of their own, and the most of one task.
+BLOCK_ROWS, TASK_ROWS, MOST_ROWS = 200_000, 40_000, 1_000_000
 #: Rows that place the cut points between bins.
 CUT_ROWS = 10_000
 #: Sums that are added up by one task.
@@ -113,6 +113,11 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"block": [np.hstack(held).tobytes()]})
 
 
+def _tasks(rows: int, cores: int) -> int:
+    """Tasks of one pass.  It is so short that to start a task costs more than its rows, so no core gets a second one early."""
+    return 1 + max(min(rows // TASK_ROWS, cores - 1), rows // MOST_ROWS)
+
+
 def _first(block: bytes, lines: int) -> Block:
     values = np.frombuffer(block, "int64").reshape(lines, -1)
     sign = 2.0 * values[-2] - 1
@@ -216,8 +221,7 @@ def fit(rows: DataFrame, columns: Sequence[str], category: str | None, categorie
     distinct = coded.mapInPandas(lambda b: _binned(b, cuts), schema).groupBy(*coded.columns).agg(F.count(F.lit(1)).alias("n"))
     lines, widths = len(distinct.columns), [*[len(c) + 1 for c in cuts], categories + 1]
     with cached(distinct):
-        # A pass over few rows costs less than the tasks that would share it.
-        few = distinct.coalesce(1 + distinct.count() // TASK_ROWS)
+        few = distinct.coalesce(_tasks(distinct.count(), rows.sparkSession.sparkContext.defaultParallelism))
         blocks = few.mapInPandas(_blocks, "block binary").rdd.map(lambda r: _first(bytes(r[0]), lines)).persist(_LEVEL)
         grown, before = [], blocks
         try:

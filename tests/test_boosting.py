@@ -10,6 +10,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from sensorflow.ml import boosting
 from sensorflow.ml import model as occupancy
 from sensorflow.operators.ranking import exact_auc
 from sensorflow.schemas import MEASUREMENTS
@@ -40,6 +41,22 @@ def test_a_row_takes_no_more_space_with_many_rooms(spark):
     assert exact_auc(scored, "raw_score").first()["auc"] > 0.9
 
 
+def test_a_pass_has_no_more_tasks_than_cores(spark, monkeypatch):
+    tasks, grow = [], boosting._grow
+    monkeypatch.setattr(boosting, "TASK_ROWS", 10)
+    monkeypatch.setattr(boosting, "_grow", lambda blocks, *more: tasks.append(blocks.getNumPartitions()) or grow(blocks, *more))
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", 4 * cores)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        occupancy.train(measured(spark, 5000, 7), depth=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert set(tasks) == {cores}
+    assert boosting._tasks(10 * boosting.MOST_ROWS, 2) == 11
+
+
 def _sure_score():
     """The score that 20 trees give rows which all have label 1."""
     score = 1.0
