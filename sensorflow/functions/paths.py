@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 _NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _last(path: Column, parts: int) -> Column:
-    # substring_index cuts at separators without building arrays or running a regex.
-    return F.substring_index(path, "/", -parts)
-
+def path_end(path: Column | str) -> Column:
+    """The file's name and the two folders above it, which tell its room and sensor.
 
-def _folder(path: Column, level: int) -> Column:
-    """The folder ``level`` steps above the file; the first part of a shorter path."""
-    return F.substring_index(_last(path, level + 1), "/", 1)
+    To find them takes longer than all that follows, so jobs that need both names cut a path once.
+    """
+    # substring_index cuts at separators without building arrays or running a regex.
+    return F.substring_index(F.col(path) if isinstance(path, str) else path, "/", -3)
 
 
 def _decoded(text: Column) -> Column:
@@ -37,27 +36,41 @@ def _decoded(text: Column) -> Column:
     return F.when(text.contains("%"), F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
-def _by_layout(path: Column, level: int, key: str, raw: Column) -> Column:
-    """What the folder ``<key>=<name>`` names, or ``raw`` for a file of the export layout."""
-    # The plain search spares most paths the cuts.
-    partitioned = path.contains("/sensor=") & _last(path, 2).startswith("sensor=") & _last(path, 3).startswith("room=")
-    named = F.substr(_folder(path, level), F.lit(len(key) + 2))
+def _by_layout(end: Column, key: str, folder: Column, raw: Column) -> Column:
+    """What the folder ``<key>=<name>`` names, or ``raw`` for a file of the export layout.
+
+    All cuts but those of ``raw`` start from the left, as part files have long names.
+    """
+    folders = F.substring_index(end, "/", 2)
+    partitioned = end.startswith("room=") & folders.contains("/sensor=") & (folders != end)
+    named = F.substr(folder, F.lit(len(key) + 2))
     return F.when(partitioned, F.when(named != _NO_NAME, _decoded(named))).otherwise(raw)
 
 
-def room_from_path(path: Column | str) -> Column:
-    """The name of the file's parent directory, or the room of a partitioned folder."""
-    col = F.col(path) if isinstance(path, str) else path
+def room_from_end(end: Column | str) -> Column:
+    """The name of the file's parent directory, or the room of a partitioned folder, from a :func:`path_end`."""
+    col = F.col(end) if isinstance(end, str) else end
     # A path without a separator has no parent folder.
-    return _by_layout(col, 2, "room", F.when(F.instr(col, "/") > 0, _folder(col, 1)))
+    parent = F.when(F.instr(col, "/") > 0, F.substring_index(F.substring_index(col, "/", -2), "/", 1))
+    return _by_layout(col, "room", F.substring_index(col, "/", 1), parent)
 
 
-def sensor_from_path(path: Column | str) -> Column:
-    """The file name with one trailing ``.csv`` removed, or the sensor of a partitioned folder."""
-    col = F.col(path) if isinstance(path, str) else path
-    name = _last(col, 1)
+def sensor_from_end(end: Column | str) -> Column:
+    """The file name with one trailing ``.csv`` removed, or the sensor of a partitioned folder, from a :func:`path_end`."""
+    col = F.col(end) if isinstance(end, str) else end
+    name = F.substring_index(col, "/", -1)
     stem = F.substring(name, F.lit(1), F.length(name) - F.lit(4))
-    return _by_layout(col, 1, "sensor", F.when(col.endswith(".csv"), stem).otherwise(name))
+    return _by_layout(col, "sensor", F.substring_index(F.substring_index(col, "/", 2), "/", -1), F.when(col.endswith(".csv"), stem).otherwise(name))
+
+
+def room_from_path(path: Column | str) -> Column:
+    """:func:`room_from_end` of a whole path."""
+    return room_from_end(path_end(path))
+
+
+def sensor_from_path(path: Column | str) -> Column:
+    """:func:`sensor_from_end` of a whole path."""
+    return sensor_from_end(path_end(path))
 
 
 def decode_file_uri(uri: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.functions.paths import room_from_path, sensor_from_path
+from sensorflow.functions.paths import path_end, room_from_end, sensor_from_end
 from sensorflow.schemas import LONG_COLUMNS
 
 
@@ -15,11 +15,11 @@ def to_long_readings(raw_lines: DataFrame) -> DataFrame:
     One row per line, repeats kept.  The epoch is read as seconds since 1970 UTC,
     NULL stays NULL and NaN readings are kept.  Room and sensor come from the path.
     """
-    return raw_lines.select(
+    return raw_lines.select("epoch", "reading", path_end("file_path").alias("end")).select(
         F.timestamp_seconds("epoch").alias("time"),
         F.col("reading").alias("value"),
-        room_from_path("file_path").alias("room"),
-        sensor_from_path("file_path").alias("sensor"),
+        room_from_end("end").alias("room"),
+        sensor_from_end("end").alias("sensor"),
     )
 
 

@@ -80,6 +80,12 @@ def test_path_identity_of_partitioned_folders(spark):
     assert {r["p"]: tuple(r)[1:] for r in df.select("p", room_from_path("p"), sensor_from_path("p")).collect()} == cases
 
 
+def test_a_path_is_cut_once_for_both_names(spark):
+    lines = spark.createDataFrame([("/x/007/co2.csv", 1, 2.0)], "file_path string, epoch long, reading double").repartition(2)
+    plan = to_long_readings(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("substring_index(file_path") == 1
+
+
 def test_file_uris_are_plain_paths(spark):
     cases = {
         "file:/a%20b/c+d.csv": "/a b/c+d.csv",
